@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import marts, serving
+from marketlake.operators import marts, quality, serving
+from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
+from marketlake.sources.catalog import lake_sql
+from marketlake.sources.lake import Lake, default_lake
 from marketlake.sources.silver import SilverTables
 
 
@@ -79,3 +82,124 @@ def run_delivery_time_ranking(spark: SparkSession, bronze_dir: str) -> DataFrame
 
 def run_payment_method_share(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return serving.payment_method_share(run_payment_method_breakdown(spark, bronze_dir))
+
+
+# Cleaning: each job replaces its silver folder and returns the stored rows.
+
+def _lake(spark: SparkSession, bronze_dir: str) -> Lake:
+    return default_lake(spark, bronze_dir)
+
+
+def _clean(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
+    return refresh.clean_table(spark, BronzeSource(spark, bronze_dir), _lake(spark, bronze_dir), name)
+
+
+def run_clean_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "orders")
+
+
+def run_clean_customers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "customers")
+
+
+def run_clean_order_items(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "order_items")
+
+
+def run_clean_order_payments(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "order_payments")
+
+
+def run_clean_order_reviews(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "order_reviews")
+
+
+def run_clean_products(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "products")
+
+
+def run_clean_sellers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "sellers")
+
+
+def run_clean_geolocation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "geolocation")
+
+
+def run_clean_category_translation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _clean(spark, bronze_dir, "product_category_translation")
+
+
+# Lake refresh plans.
+
+def run_refresh_silver(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return refresh.refresh_silver(spark, BronzeSource(spark, bronze_dir), _lake(spark, bronze_dir))
+
+
+def run_register_silver_tables(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = _lake(spark, bronze_dir)
+    refresh.refresh_silver(spark, BronzeSource(spark, bronze_dir), lake, register=False)
+    return refresh.register_silver_tables(spark, lake)
+
+
+def run_build_gold_tables(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = _lake(spark, bronze_dir)
+    refresh.refresh_silver(spark, BronzeSource(spark, bronze_dir), lake)
+    return refresh.build_gold_tables(spark, lake)
+
+
+def run_export_dashboard_datasets(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = _lake(spark, bronze_dir)
+    refresh.refresh_silver(spark, BronzeSource(spark, bronze_dir), lake)
+    refresh.build_gold_tables(spark, lake)
+    return refresh.export_dashboard_datasets(spark, lake)
+
+
+def run_refresh_lake_end_to_end(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return refresh.refresh_lake(spark, BronzeSource(spark, bronze_dir), _lake(spark, bronze_dir))
+
+
+def run_resume_refresh_after_stop(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Re-run the whole refresh over whatever a stopped run left in the lake."""
+    return refresh.refresh_lake(spark, BronzeSource(spark, bronze_dir), _lake(spark, bronze_dir))
+
+
+# Delivered order lines and item revenue per customer state, as SQL text over the lake.
+STATE_REVENUE_LAKE_SQL = """
+SELECT c.customer_state, COUNT(*) AS order_lines,
+       CAST(ROUND(SUM(CAST(i.price AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+FROM orders o
+JOIN order_items i ON o.order_id = i.order_id
+JOIN customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+GROUP BY c.customer_state
+"""
+
+
+def run_lake_sql_query(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Refresh silver and the catalog, then run SQL text with the lake as default database."""
+    lake = _lake(spark, bronze_dir)
+    refresh.refresh_silver(spark, BronzeSource(spark, bronze_dir), lake)
+    return lake_sql(spark, lake, STATE_REVENUE_LAKE_SQL)
+
+
+# Data-quality reports.
+
+def run_quarantine_rejected_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return refresh.write_quarantine(spark, BronzeSource(spark, bronze_dir), _lake(spark, bronze_dir))
+
+
+def run_cast_failure_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.cast_failure_report(BronzeSource(spark, bronze_dir))
+
+
+def run_key_conflict_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.key_conflict_report(silver_from_bronze(spark, bronze_dir))
+
+
+def run_column_null_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.column_null_profile(BronzeSource(spark, bronze_dir))
+
+
+def run_orphan_reference_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.orphan_reference_report(silver_from_bronze(spark, bronze_dir))
