@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import marts, quality, serving
+from marketlake.operators import analytics, approx, customers, geography, marts, quality, serving
 from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
 from marketlake.sources.catalog import lake_sql
@@ -203,3 +203,174 @@ def run_column_null_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def run_orphan_reference_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return quality.orphan_reference_report(silver_from_bronze(spark, bronze_dir))
+
+
+# Sales, delivery, review and payment analyses.
+
+def run_revenue_by_category_english(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.revenue_by_category_english(
+        marts.revenue_by_category(s.orders, s.order_items, s.products), s.category_translation)
+
+
+def run_customer_state_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.customer_state_revenue(s.orders, s.order_items, s.customers)
+
+
+def run_seller_state_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.seller_state_revenue(s.order_items, s.sellers)
+
+
+def run_interstate_flows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.interstate_flows(s.orders, s.order_items, s.customers, s.sellers)
+
+
+def run_late_delivery_by_state(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.late_delivery_by_state(s.orders, s.customers)
+
+
+def run_delivery_days_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.delivery_days_by_month(silver_from_bronze(spark, bronze_dir).orders)
+
+
+def run_review_score_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.review_score_by_category(s.order_reviews, s.order_items, s.products)
+
+
+def run_review_score_by_delay(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.review_score_by_delay(s.orders, s.order_reviews)
+
+
+def run_review_response_hours(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.review_response_hours(silver_from_bronze(spark, bronze_dir).order_reviews)
+
+
+def run_order_status_funnel(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.order_status_funnel(silver_from_bronze(spark, bronze_dir).orders)
+
+
+def run_weekday_hour_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.weekday_hour_orders(silver_from_bronze(spark, bronze_dir).orders)
+
+
+def run_basket_size_distribution(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.basket_size_distribution(silver_from_bronze(spark, bronze_dir).order_items)
+
+
+def run_payment_installments_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.payment_installments_profile(
+        silver_from_bronze(spark, bronze_dir).order_payments)
+
+
+def run_order_payment_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.order_payment_reconciliation(s.order_items, s.order_payments)
+
+
+def run_shipping_limit_compliance(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.shipping_limit_compliance(s.orders, s.order_items)
+
+
+def run_seller_scorecard(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.seller_scorecard(s.order_items, s.order_reviews)
+
+
+def run_top_products_per_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.top_products_per_category(s.order_items, s.products)
+
+
+def run_seller_monthly_top10(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.seller_monthly_top10(s.orders, s.order_items)
+
+
+def run_freight_share_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.freight_share_by_category(s.order_items, s.products)
+
+
+def run_price_median_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.price_median_by_category(s.order_items, s.products)
+
+
+def run_category_pair_cooccurrence(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.category_pair_cooccurrence(s.order_items, s.products)
+
+
+def run_average_order_value_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.average_order_value_by_month(s.orders, s.order_items)
+
+
+def run_cumulative_monthly_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.cumulative_monthly_revenue(run_monthly_revenue(spark, bronze_dir))
+
+
+def run_category_monthly_growth(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.category_monthly_growth(s.orders, s.order_items, s.products)
+
+
+# Customer analyses.
+
+def run_customer_rfm(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return customers.customer_rfm(s.orders, s.customers, s.order_items)
+
+
+def run_monthly_cohort_retention(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return customers.monthly_cohort_retention(s.orders, s.customers)
+
+
+def run_customer_identity_map(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return customers.customer_identity_map(s.customers, s.orders)
+
+
+# Geography.
+
+def run_zip_centroids(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return geography.zip_centroids(silver_from_bronze(spark, bronze_dir).geolocation)
+
+
+def run_geolocation_prefix_conflicts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return geography.geolocation_prefix_conflicts(silver_from_bronze(spark, bronze_dir).geolocation)
+
+
+def run_seller_customer_distance(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return geography.seller_customer_distance(
+        s.orders, s.order_items, s.customers, s.sellers, s.geolocation)
+
+
+def run_customer_location_clusters(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return geography.customer_location_clusters(s.customers, s.geolocation)
+
+
+# Estimates.
+
+def run_approx_distinct_customers_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return approx.approx_distinct_customers_by_month(s.orders, s.customers)
+
+
+def run_approx_delivery_days_quantiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return approx.approx_delivery_days_quantiles(s.orders, s.customers)
+
+
+def run_approx_top_products(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return approx.approx_top_products(silver_from_bronze(spark, bronze_dir).order_items)
