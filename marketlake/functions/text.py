@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from marketlake.functions.common import as_col
 
@@ -17,7 +18,7 @@ from marketlake.functions.common import as_col
 WORD = r"[\p{L}\p{M}]+"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFC")
 

@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, approx, customers, geography, marts, quality, serving
+from marketlake.operators import (
+    analytics, approx, customers, geography, graph, marts, quality, serving, text,
+)
 from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
 from marketlake.sources.catalog import lake_sql
 from marketlake.sources.lake import Lake, default_lake
 from marketlake.sources.silver import SilverTables
+from marketlake.sources.snapshots import SnapshotTable
+from marketlake.specs import ORDERS
 
 
 def silver_from_bronze(spark: SparkSession, bronze_dir: str, fmt: str = "parquet") -> SilverTables:
@@ -374,3 +378,22 @@ def run_approx_delivery_days_quantiles(spark: SparkSession, bronze_dir: str) ->
 
 def run_approx_top_products(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return approx.approx_top_products(silver_from_bronze(spark, bronze_dir).order_items)
+
+
+# Graph, text and current state.
+
+def run_customer_seller_components(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return graph.customer_seller_components(s.orders, s.customers, s.order_items)
+
+
+def run_review_word_frequency(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return text.review_word_frequency(silver_from_bronze(spark, bronze_dir).order_reviews)
+
+
+def run_current_order_status(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Merge the orders export into the lake's current-state table and return it."""
+    table = SnapshotTable(spark, _lake(spark, bronze_dir).path("state", "current_order_status"))
+    rows = BronzeSource(spark, bronze_dir).read(ORDERS, with_ingested_at=True)
+    table.merge(rows, customers.current_order_status)
+    return table.read().select(*customers.CURRENT_STATE_COLUMNS)

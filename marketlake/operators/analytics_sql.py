@@ -359,3 +359,21 @@ JOIN zc AS zs ON zs.zip_prefix = {_prefix('s.seller_zip_code_prefix')}
 WHERE o.order_status = 'delivered'
 GROUP BY c.customer_state
 """
+
+_ORDER_COLS = ("order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, "
+               "order_delivered_carrier_date, order_delivered_customer_date, "
+               "order_estimated_delivery_date")
+
+CURRENT_ORDER_STATUS_SQL = f"""
+SELECT {_ORDER_COLS}, ingested_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY ingested_at DESC, customer_id DESC NULLS LAST, order_status DESC NULLS LAST,
+                 order_purchase_timestamp DESC NULLS LAST, order_approved_at DESC NULLS LAST,
+                 order_delivered_carrier_date DESC NULLS LAST,
+                 order_delivered_customer_date DESC NULLS LAST,
+                 order_estimated_delivery_date DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT {_ORDER_COLS}, ingested_at FROM bronze_orders
+            WHERE order_id IS NOT NULL) AS d) AS r
+WHERE rn = 1
+"""
