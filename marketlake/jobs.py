@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import (
-    analytics, approx, customers, geography, graph, marts, quality, serving, text,
+    analytics, approx, customers, geography, graph, marts, models, quality, serving, text,
 )
 from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
@@ -397,3 +397,29 @@ def run_current_order_status(spark: SparkSession, bronze_dir: str) -> DataFrame:
     rows = BronzeSource(spark, bronze_dir).read(ORDERS, with_ingested_at=True)
     table.merge(rows, customers.current_order_status)
     return table.read().select(*customers.CURRENT_STATE_COLUMNS)
+
+
+# Learned models: fit on earlier rows, score later ones, store the fitted pipeline.
+
+def _model_path(spark: SparkSession, bronze_dir: str, name: str) -> str:
+    return _lake(spark, bronze_dir).path("models", name)
+
+
+def run_review_score_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return models.review_score_model(
+        s.orders, s.order_reviews, s.order_items, s.products, s.customers, s.sellers,
+        s.geolocation, _model_path(spark, bronze_dir, "review_score_model"))
+
+
+def run_delivery_days_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return models.delivery_days_model(
+        s.orders, s.order_items, s.products, s.customers, s.sellers, s.geolocation,
+        _model_path(spark, bronze_dir, "delivery_days_model"))
+
+
+def run_review_sentiment_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return models.review_sentiment_model(
+        s.order_reviews, _model_path(spark, bronze_dir, "review_sentiment_model"))
