@@ -12,6 +12,9 @@ Reports are small DataFrames of row counts read back from the stored tables
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +23,26 @@ from marketlake.operators import marts
 from marketlake.operators.cleaning import clean, rejected_rows
 from marketlake.operators.quality import union_all
 from marketlake.sources.bronze import BronzeSource
-from marketlake.sources.catalog import ensure_database, lake_sql, register_silver, register_table
+from marketlake.sources.catalog import current_database, ensure_database, register_silver, register_table
 from marketlake.sources.lake import Lake, write_table
 from marketlake.sources.silver import SilverTables
 from marketlake.specs import ALL_SPECS, SPECS
 
 
+# Table writes of one stage that may run as concurrent Spark jobs.
+STAGE_PARALLELISM = 4
+
+
+def run_concurrently(tasks: list[Callable[[], None]], parallelism: int = STAGE_PARALLELISM) -> None:
+    """Run independent writes as concurrent Spark jobs, so small tables do not
+    leave the cluster idle while one large table is written; any failure is
+    raised once all have finished."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    for f in futures:
+        f.result()
+
+
 def _count_report(spark: SparkSession, paths: list[tuple[str, str]], count_name: str) -> DataFrame:
     frames = [
         spark.read.parquet(path).agg(count_rows().alias(count_name))
@@ -50,8 +67,10 @@ def refresh_silver(spark: SparkSession, source: BronzeSource, lake: Lake,
     missing required columns, registers the silver tables, and reports per
     table the raw rows read and the rows stored.
     """
-    for spec in ALL_SPECS:
-        write_table(clean(source.read(spec), spec), lake.silver(spec.name))
+    run_concurrently([
+        (lambda spec=spec: write_table(clean(source.read(spec), spec), lake.silver(spec.name)))
+        for spec in ALL_SPECS
+    ])
     write_quarantine(spark, source, lake)
     if register:
         register_silver_tables(spark, lake)
@@ -72,8 +91,11 @@ def write_quarantine(spark: SparkSession, source: BronzeSource, lake: Lake) -> D
     silver, one folder per table; silver plus quarantine covers every distinct
     raw row. Returns the stored rejected rows."""
     specs = [s for s in ALL_SPECS if s.required]
-    for spec in specs:
-        write_table(rejected_rows(source.read(spec), spec), lake.quarantine(spec.name))
+    run_concurrently([
+        (lambda spec=spec: write_table(rejected_rows(source.read(spec), spec),
+                                       lake.quarantine(spec.name)))
+        for spec in specs
+    ])
     return union_all([spark.read.parquet(lake.quarantine(s.name)) for s in specs])
 
 
@@ -108,8 +130,11 @@ def build_gold_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     and register it in the lake database, replacing earlier runs."""
     ensure_database(spark, lake)
     silver = SilverTables.from_lake(spark, lake)
-    for name, df in build_gold(silver).items():
-        write_table(df, lake.gold(name))
+    run_concurrently([
+        (lambda df=df, name=name: write_table(df, lake.gold(name)))
+        for name, df in build_gold(silver).items()
+    ])
+    for name in marts.GOLD_TABLES:
         register_table(spark, lake, name, lake.gold(name))
     return _count_report(spark, [(n, lake.gold(n)) for n in marts.GOLD_TABLES], "row_count")
 
@@ -139,8 +164,12 @@ DASHBOARD_QUERIES = {
 
 def export_dashboard_datasets(spark: SparkSession, lake: Lake) -> DataFrame:
     """Run the eight dashboard queries and save each result under output/<name>."""
-    for name, query in DASHBOARD_QUERIES.items():
-        lake_sql(spark, lake, query, output=name)
+    with current_database(spark, lake.database):
+        frames = {name: spark.sql(query) for name, query in DASHBOARD_QUERIES.items()}
+    run_concurrently([
+        (lambda df=df, name=name: write_table(df, lake.output(name)))
+        for name, df in frames.items()
+    ])
     return _count_report(
         spark, [(n, lake.output(n)) for n in DASHBOARD_QUERIES], "row_count"
     ).withColumnRenamed("table_name", "dataset_name")
