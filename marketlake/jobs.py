@@ -423,3 +423,8 @@ def run_review_sentiment_model(spark: SparkSession, bronze_dir: str) -> DataFram
     s = silver_from_bronze(spark, bronze_dir)
     return models.review_sentiment_model(
         s.order_reviews, _model_path(spark, bronze_dir, "review_sentiment_model"))
+
+
+def run_seller_delivery_performance(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.seller_delivery_performance(s.orders, s.order_items)

@@ -533,3 +533,42 @@ def category_monthly_growth(orders: DataFrame, items: DataFrame, products: DataF
     return joined.select(
         "product_category_name", "year_month", "revenue", "prev_revenue", growth.alias("growth")
     )
+
+
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: delivered order lines with a valid estimate, the share that
+    arrived after the estimated calendar date, and the mean whole days late
+    (negative when early), to rank sellers on fulfilment.
+
+    Delivered orders are reduced to one row per order before the join, and a
+    seller's lines are counted per order first, so the hot seller's lines are
+    combined map-side.
+    """
+    per_order = (
+        delivered_with_estimate(orders)
+        .select("order_id",
+                (calendar_days("estimated_at", "delivered_at") > 0).cast("int").alias("_late"),
+                whole_days("estimated_at", "delivered_at").alias("_delay"))
+        .groupBy("order_id")
+        .agg(count_rows().alias("_rows"), F.sum("_late").alias("_late"),
+             F.sum("_delay").alias("_delay"))
+    )
+    seller_orders = (
+        items.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id").agg(count_rows().alias("_lines"))
+    )
+    return (
+        seller_orders.join(per_order, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.sum(F.col("_lines") * F.col("_rows")).cast("bigint").alias("delivered_lines"),
+            F.sum(F.col("_lines") * F.col("_late")).cast("bigint").alias("late_lines"),
+            F.sum(F.col("_lines") * F.col("_delay")).alias("_delay"),
+        )
+        .select(
+            "seller_id", "delivered_lines", "late_lines",
+            (F.col("late_lines") / F.col("delivered_lines")).alias("late_rate"),
+            exact_mean(F.col("_delay"), F.col("delivered_lines")).cast("double")
+            .alias("avg_days_late"),
+        )
+    )

@@ -377,3 +377,15 @@ FROM (SELECT *, row_number() OVER (
             WHERE order_id IS NOT NULL) AS d) AS r
 WHERE rn = 1
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = silver_ctes("orders", "order_items") + _DD + f"""
+SELECT i.seller_id, COUNT(*) AS delivered_lines,
+       COUNT(*) FILTER (WHERE CAST(dd.delivered_at AS DATE) > CAST(dd.estimated_at AS DATE))
+         AS late_lines,
+       COUNT(*) FILTER (WHERE CAST(dd.delivered_at AS DATE) > CAST(dd.estimated_at AS DATE))
+         / COUNT(*) AS late_rate,
+       AVG({sql_whole_days('dd.estimated_at', 'dd.delivered_at')}) AS avg_days_late
+FROM dd JOIN order_items i ON dd.order_id = i.order_id
+WHERE dd.estimated_at IS NOT NULL AND i.seller_id IS NOT NULL
+GROUP BY i.seller_id
+"""

@@ -42,8 +42,9 @@ class Lake:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder: the session's checkpoint directory."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared working folder: the session's checkpoint directory
+    (set on the context or named by spark.checkpoint.dir)."""
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError(
             "no checkpoint directory is set; call spark.sparkContext.setCheckpointDir "

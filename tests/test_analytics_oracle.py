@@ -44,6 +44,7 @@ CASES = [
     (jobs.run_zip_centroids, sql.ZIP_CENTROIDS_SQL),
     (jobs.run_geolocation_prefix_conflicts, sql.GEOLOCATION_PREFIX_CONFLICTS_SQL),
     (jobs.run_seller_customer_distance, sql.SELLER_CUSTOMER_DISTANCE_SQL),
+    (jobs.run_seller_delivery_performance, sql.SELLER_DELIVERY_PERFORMANCE_SQL),
 ]
 
 
