@@ -132,14 +132,20 @@ def interstate_flows(orders: DataFrame, items: DataFrame, customers: DataFrame,
         orders.where(is_delivered()).select("order_id", "customer_id")
         .join(customers.select("customer_id", "customer_state"), "customer_id")
     )
+    per_order_seller = items.groupBy("order_id", "seller_id").agg(
+        count_rows().alias("_lines"),
+        exact_sum("price").alias("_price"),
+        exact_sum("freight_value").alias("_freight"),
+        F.count("freight_value").alias("_freight_n"),
+    )
     per_state_seller = (
-        order_states.join(items.select("order_id", "seller_id", "price", "freight_value"), "order_id")
+        order_states.join(per_order_seller, "order_id")
         .groupBy("customer_state", "seller_id")
         .agg(
-            count_rows().alias("_lines"),
-            exact_sum("price").alias("_price"),
-            exact_sum("freight_value").alias("_freight"),
-            F.count("freight_value").alias("_freight_n"),
+            F.sum("_lines").alias("_lines"),
+            F.sum("_price").alias("_price"),
+            F.sum("_freight").alias("_freight"),
+            F.sum("_freight_n").alias("_freight_n"),
         )
     )
     return (
@@ -505,10 +511,12 @@ def cumulative_monthly_revenue(monthly: DataFrame) -> DataFrame:
 def category_monthly_growth(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Delivered revenue per category and month, with the previous calendar
     month's revenue of the same category and the growth over it."""
+    per_order_product = items.groupBy("order_id", "product_id").agg(
+        exact_sum("price").alias("_price"))
     per_product_month = (
         delivered_purchases(orders).select("order_id", "year_month")
-        .join(items.select("order_id", "product_id", "price"), "order_id")
-        .groupBy("product_id", "year_month").agg(exact_sum("price").alias("_price"))
+        .join(per_order_product, "order_id")
+        .groupBy("product_id", "year_month").agg(F.sum("_price").alias("_price"))
     )
     revenue = (
         per_product_month.join(products.select("product_id", "product_category_name"), "product_id")
