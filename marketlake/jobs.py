@@ -428,3 +428,21 @@ def run_review_sentiment_model(spark: SparkSession, bronze_dir: str) -> DataFram
 def run_seller_delivery_performance(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
     return analytics.seller_delivery_performance(s.orders, s.order_items)
+
+
+# The dashboard's four headline figures as separate one-row datasets.
+
+def run_kpi_total_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return serving.kpi_total_orders(silver_from_bronze(spark, bronze_dir).orders)
+
+
+def run_kpi_total_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return serving.kpi_total_revenue(silver_from_bronze(spark, bronze_dir).order_items)
+
+
+def run_kpi_total_customers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return serving.kpi_total_customers(silver_from_bronze(spark, bronze_dir).customers)
+
+
+def run_kpi_total_sellers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return serving.kpi_total_sellers(silver_from_bronze(spark, bronze_dir).sellers)

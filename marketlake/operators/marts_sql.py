@@ -96,3 +96,11 @@ PAYMENT_METHOD_SHARE_SQL = (
     f"SELECT payment_type, total_orders, total_orders / SUM(total_orders) OVER () AS share "
     f"FROM ({PAYMENT_METHOD_BREAKDOWN_SQL}) AS g"
 )
+
+KPI_TOTAL_ORDERS_SQL = silver_ctes("orders") + "SELECT COUNT(*) AS total_orders FROM orders"
+KPI_TOTAL_REVENUE_SQL = (silver_ctes("order_items")
+                         + f"SELECT {sql_money_sum('price')} AS total_revenue FROM order_items")
+KPI_TOTAL_CUSTOMERS_SQL = (silver_ctes("customers")
+                           + "SELECT COUNT(DISTINCT customer_id) AS total_customers FROM customers")
+KPI_TOTAL_SELLERS_SQL = (silver_ctes("sellers")
+                         + "SELECT COUNT(DISTINCT seller_id) AS total_sellers FROM sellers")

@@ -18,6 +18,10 @@ CASES = [
     (jobs.run_headline_kpis, marts_sql.HEADLINE_KPIS_SQL),
     (jobs.run_top_categories, marts_sql.TOP_CATEGORIES_SQL),
     (jobs.run_payment_method_share, marts_sql.PAYMENT_METHOD_SHARE_SQL),
+    (jobs.run_kpi_total_orders, marts_sql.KPI_TOTAL_ORDERS_SQL),
+    (jobs.run_kpi_total_revenue, marts_sql.KPI_TOTAL_REVENUE_SQL),
+    (jobs.run_kpi_total_customers, marts_sql.KPI_TOTAL_CUSTOMERS_SQL),
+    (jobs.run_kpi_total_sellers, marts_sql.KPI_TOTAL_SELLERS_SQL),
 ]
 
 
