@@ -8,6 +8,8 @@ saving gaps.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,3 +76,8 @@ def month_index(ym: Column | str) -> Column:
 
 def month_from_index(idx: Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
+
+
+def wall_clock_literal(value: datetime) -> Column:
+    """A fixed wall-clock time as a TIMESTAMP_NTZ literal, independent of any zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
 from marketlake.functions.money import exact_sum, rounded
-from marketlake.functions.timeparse import month_index, whole_days
+from marketlake.functions.timeparse import month_index, wall_clock_literal, whole_days
 from marketlake.operators.analytics import delivered_purchases
 from marketlake.specs import ORDERS
 
@@ -42,7 +42,7 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame,
         .groupBy("customer_unique_id")
         .agg(rounded(F.sum("_price")).alias("monetary"))
     )
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_clock_literal(as_of)
     return recency.join(monetary, "customer_unique_id", "left").select(
         "customer_unique_id", "last_purchase",
         whole_days("last_purchase", as_of_col).alias("recency_days"),

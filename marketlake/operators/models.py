@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
 from marketlake.functions.geo import haversine_km, zip_prefix
-from marketlake.functions.timeparse import try_parse_wall_clock, whole_days
+from marketlake.functions.timeparse import try_parse_wall_clock, wall_clock_literal, whole_days
 from marketlake.functions.text import words
 from marketlake.operators.analytics import delivered_with_estimate
 from marketlake.operators.geography import zip_centroids
@@ -36,7 +36,7 @@ TEXT_HASH_SIZE = 1 << 18
 
 
 def _cutoff():
-    return F.lit(TRAIN_BEFORE).cast("timestamp_ntz")
+    return wall_clock_literal(TRAIN_BEFORE)
 
 
 def order_facts(items: DataFrame, products: DataFrame, sellers: DataFrame,
