@@ -74,10 +74,6 @@ def month_index(ym: Column | str) -> Column:
     return F.substring(ym, 1, 4).try_cast("int") * 12 + F.substring(ym, 6, 2).try_cast("int") - 1
 
 
-def month_from_index(idx: Column) -> Column:
-    return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
-
-
 def wall_clock_literal(value: datetime) -> Column:
     """A fixed wall-clock time as a TIMESTAMP_NTZ literal, independent of any zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

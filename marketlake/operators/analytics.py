@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
-from marketlake.functions.money import MONEY, exact_mean, exact_sum, rounded, to_money
+from marketlake.functions.money import MONEY, exact_mean, exact_sum, rounded
 from marketlake.functions.timeparse import (
     calendar_days,
     elapsed_hours,

@@ -6,14 +6,16 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from marketlake import jobs
 from marketlake.functions.casts import lenient_double, lenient_int
+from marketlake.operators.cleaning import clean
 from marketlake.operators import cleaning_sql, quality_sql
 from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
 from marketlake.sources.lake import Lake
+from marketlake.sources.bronze import MissingColumnError
+from marketlake.specs import SPECS
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 CLEAN_CASES = [
@@ -87,7 +89,6 @@ def test_quarantine_and_silver_cover_distinct_rows(spark, sf001, scratch):
     con = duckdb.connect()
     for spec_name, required in [("orders", ["order_id", "customer_id"]),
                                 ("order_reviews", ["review_id", "order_id"])]:
-        from marketlake.specs import SPECS
         spec = SPECS[spec_name]
         path = os.path.join(sf001, f"{spec.bronze_table}.parquet")
         cols = ", ".join(spec.column_names)
@@ -155,8 +156,6 @@ def test_csv_export_reads_by_header(spark, scratch):
         f.write('o1,r1,5,,"bom, ""ótimo""",2017-02-02 00:00:00,2017-02-03 10:00:00\n')
         f.write('o2,r2,1,,"chegou tarde\ncaixa aberta",2017-02-16 00:00:00,\n')
         f.write('o3,r3,five,,,,\n')
-    from marketlake.operators.cleaning import clean
-    from marketlake.specs import SPECS
     spec = SPECS["order_reviews"]
     rows = spark_rows(clean(BronzeSource(spark, scratch, "csv").read(spec), spec)
                       .orderBy("review_id"))
@@ -171,8 +170,6 @@ def test_csv_export_missing_column_fails(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "s.csv"), "w") as f:
         f.write("seller_id,seller_city,seller_state\ns1,x,SP\n")
-    from marketlake.sources.bronze import MissingColumnError
-    from marketlake.specs import SPECS
     with pytest.raises(MissingColumnError):
         BronzeSource(spark, scratch, "csv").read(SPECS["sellers"])
 
@@ -181,4 +178,4 @@ def test_cleaning_filter_reaches_scan(spark, sf001):
     plan = jobs.silver_from_bronze(spark, sf001).orders._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id)]" in plan
     assert "ingested_at" not in plan.split("ReadSchema")[1].split("\n")[0]
-    assert "BatchEvalPython" not in plan and F is not None
+    assert "BatchEvalPython" not in plan
