@@ -64,3 +64,28 @@ class SnapshotTable:
             rows = self.read(previous).select(*updates.columns).unionByName(updates)
         self.commit(combine(rows), version)
         return version
+
+
+class ChangeLog:
+    """A keyed table kept as the changed rows of each micro-batch.
+
+    Each batch writes only its changed keys to ``<root>/changes/batch_id=<n>``,
+    replacing that folder, so a replayed batch rewrites the same rows and the
+    write costs the size of the batch, not of the table. The current table is
+    the latest change per key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.root}/changes/batch_id={batch_id}")
+
+    def current(self, keys: list[str], columns: list[str]) -> DataFrame:
+        """Per key, the row of the newest batch that changed it."""
+        changes = self.spark.read.parquet(f"{self.root}/changes")
+        values = [c for c in columns if c not in keys]
+        latest = F.max(F.struct("batch_id", *values)).alias("_latest")
+        return changes.groupBy(*keys).agg(latest).select(
+            *keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*columns)

@@ -5,9 +5,10 @@ Each export batch lands as Parquet files in a folder (text columns plus the
 restart resumes where the last committed micro-batch ended:
 
 * appends go to file sinks, whose commit log makes them exactly-once;
-* running results are merged into snapshot tables by ``foreachBatch``, with
-  the micro-batch id as version number, so a replayed batch rewrites the same
-  version from the same input.
+* running results live in the state store (stateful aggregation in update
+  mode); ``foreachBatch`` writes only the keys a batch changed, into a folder
+  named by the micro-batch id, so a replayed batch rewrites the same rows and
+  each batch costs its own size, not the table's.
 
 Deduplication across batches keeps the seen rows in the state store (use the
 RocksDB state store provider for large state); where a watermark can bound it,
@@ -26,9 +27,9 @@ from marketlake.functions.common import count_rows
 from marketlake.functions.money import exact_sum, rounded
 from marketlake.functions.timeparse import elapsed_hours, try_parse_wall_clock
 from marketlake.operators.cleaning import has_required
-from marketlake.operators.customers import current_order_status
+from marketlake.operators.customers import CURRENT_STATE_COLUMNS, current_order_status
 from marketlake.sources.bronze import INGESTED_AT
-from marketlake.sources.snapshots import SnapshotTable
+from marketlake.sources.snapshots import ChangeLog
 from marketlake.specs import ORDER_ITEMS, ORDERS, TableSpec
 
 # How long after its purchase hour closes an order record still counts.
@@ -109,42 +110,36 @@ def start_late_arrivals(spark: SparkSession, landing_dir: str, late_dir: str, ch
     return _start(writer, checkpoint_dir, available_now)
 
 
-# Current order state, upserted per micro-batch.
+# Current order state, kept in the state store; changed keys land per batch.
 
 def start_current_order_status(spark: SparkSession, landing_dir: str, state_dir: str,
                                checkpoint_dir: str, available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge each batch into the current-state table: per order_id the row with
-    the greatest landing time (then the greatest other columns). The merge is a
-    max, so late records with older landing times never replace newer rows and
-    a replayed batch changes nothing."""
-    table = SnapshotTable(spark, state_dir)
+    """Keep per order_id the row with the greatest landing time (then the
+    greatest other columns) in the state store, and write the orders a batch
+    changed. The choice is a max, so late records with older landing times never
+    replace newer rows and replaying a batch changes nothing."""
+    log = ChangeLog(spark, state_dir)
     rows = read_landing(spark, landing_dir, ORDERS, max_files_per_trigger)
+    changed = current_order_status(rows)
+    writer = changed.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.write(batch, batch_id))
+    return _start(writer, checkpoint_dir, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(current_order_status(batch), current_order_status, version=batch_id + 1)
 
-    return _start(rows.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
+def read_current_order_status(spark: SparkSession, state_dir: str) -> DataFrame:
+    return ChangeLog(spark, state_dir).current(["order_id"], CURRENT_STATE_COLUMNS)
 
 
 # Per-seller running revenue.
 
-def _latest_per_key(keys: list[str]):
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in keys and c != "_batch"]
-        latest = F.max(F.struct("_batch", *values)).alias("_l")
-        return rows.groupBy(*keys).agg(latest).select(
-            *keys, F.col("_l._batch").alias("_batch"), *[F.col(f"_l.{c}").alias(c) for c in values])
-    return combine
-
-
 def start_seller_running_revenue(spark: SparkSession, landing_dir: str, state_dir: str,
                                  checkpoint_dir: str, available_now: bool = True,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean order lines as they land (dedupe over all batches, required ids,
-    lenient price) and keep running lines and exact revenue per seller. Updated
-    sellers of each batch replace their rows in the result table."""
-    table = SnapshotTable(spark, state_dir)
+    lenient price) and keep running lines and exact revenue per seller in the
+    state store; each batch writes the sellers it changed."""
+    log = ChangeLog(spark, state_dir)
     lines = (
         read_landing(spark, landing_dir, ORDER_ITEMS, max_files_per_trigger)
         .select(*ORDER_ITEMS.column_names)
@@ -155,18 +150,15 @@ def start_seller_running_revenue(spark: SparkSession, landing_dir: str, state_di
     )
     running = lines.groupBy("seller_id").agg(
         count_rows().alias("order_lines"), exact_sum("price").alias("revenue_exact"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id)), _latest_per_key(["seller_id"]),
-                    version=batch_id + 1)
-
-    writer = running.writeStream.outputMode("update").foreachBatch(merge)
+    writer = running.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.write(batch, batch_id))
     return _start(writer, checkpoint_dir, available_now)
 
 
 def read_seller_running_revenue(table_dir: str, spark: SparkSession) -> DataFrame:
-    return SnapshotTable(spark, table_dir).read().select(
-        "seller_id", "order_lines", rounded(F.col("revenue_exact")).alias("revenue"))
+    current = ChangeLog(spark, table_dir).current(
+        ["seller_id"], ["seller_id", "order_lines", "revenue_exact"])
+    return current.select("seller_id", "order_lines", rounded(F.col("revenue_exact")).alias("revenue"))
 
 
 # Orders per purchase hour with a landing cutoff.
@@ -188,7 +180,7 @@ def start_hourly_orders(spark: SparkSession, landing_dir: str, state_dir: str,
     record, and lets the state of closed hours be evicted; each hour's row is
     final once the watermark passes it.
     """
-    table = SnapshotTable(spark, state_dir)
+    log = ChangeLog(spark, state_dir)
     rows = (
         read_landing(spark, landing_dir, ORDERS, max_files_per_trigger)
         .where(F.col("order_id").isNotNull())
@@ -208,13 +200,10 @@ def start_hourly_orders(spark: SparkSession, landing_dir: str, state_dir: str,
         .drop("_event_time")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id)), _latest_per_key(["window_start"]),
-                    version=batch_id + 1)
-
-    writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
+    writer = hourly.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.write(batch, batch_id))
     return _start(writer, checkpoint_dir, available_now)
 
 
-def read_snapshot(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    return SnapshotTable(spark, table_dir).read().select(*columns)
+def read_hourly_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    return ChangeLog(spark, state_dir).current(["window_start"], ["window_start", "orders"])

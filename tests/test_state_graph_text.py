@@ -59,7 +59,7 @@ def test_stream_current_status_equals_batch(spark, sf001, scratch):
         spark, os.path.join(sf001, "bronze_orders.parquet"), landing,
         lambda: [exports.start_current_order_status(spark, landing, f"{scratch}/state",
                                                     f"{scratch}/ckpt")])
-    got = exports.read_snapshot(spark, f"{scratch}/state", CURRENT_STATE_COLUMNS)
+    got = exports.read_current_order_status(spark, f"{scratch}/state")
     assert_matches_sql(got, analytics_sql.CURRENT_ORDER_STATUS_SQL, sf001)
 
 
@@ -177,7 +177,7 @@ def test_hourly_cutoff_stream_matches_batch_rule(spark, sf001, scratch):
     land_in_batches(
         spark, os.path.join(sf001, "bronze_orders.parquet"), landing,
         lambda: [exports.start_hourly_orders(spark, landing, f"{scratch}/state", f"{scratch}/ckpt")])
-    got = exports.read_snapshot(spark, f"{scratch}/state", ["window_start", "orders"])
+    got = exports.read_hourly_orders(spark, f"{scratch}/state")
     expected = """
     SELECT date_trunc('hour', t) AS window_start, COUNT(DISTINCT order_id) AS orders
     FROM (SELECT order_id, try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS t,
