@@ -30,7 +30,7 @@ from marketlake.specs import ALL_SPECS, SPECS
 
 
 # Table writes of one stage that may run as concurrent Spark jobs.
-STAGE_PARALLELISM = 4
+STAGE_PARALLELISM = 8
 
 
 def run_concurrently(tasks: list[Callable[[], None]], parallelism: int = STAGE_PARALLELISM) -> None:

@@ -23,8 +23,9 @@ def ensure_database(spark: SparkSession, lake: Lake) -> None:
 
 def register_table(spark: SparkSession, lake: Lake, name: str, path: str,
                    ddl_columns: str | None = None) -> None:
-    """Create the table over an existing Parquet folder if absent, point it at
-    `path` and refresh cached file listings. Re-running changes nothing."""
+    """Create the table over an existing Parquet folder if absent and point it at
+    `path`; setting the location also drops cached file listings, so a rewritten
+    folder is read afresh. Re-running changes nothing."""
     qualified = lake.qualified(name)
     columns = f"({ddl_columns}) " if ddl_columns else ""
     spark.sql(
@@ -32,7 +33,6 @@ def register_table(spark: SparkSession, lake: Lake, name: str, path: str,
         f"LOCATION {_sql_string(path)}"
     )
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_string(path)}")
-    spark.sql(f"REFRESH TABLE {qualified}")
 
 
 def spec_ddl(spec: TableSpec) -> str:

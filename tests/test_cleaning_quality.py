@@ -179,3 +179,16 @@ def test_cleaning_filter_reaches_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id)]" in plan
     assert "ingested_at" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "BatchEvalPython" not in plan
+
+
+def test_reregistering_after_a_rewrite_reads_new_files(spark, scratch):
+    lake = Lake(scratch, "rewrite_test")
+    from marketlake.sources.catalog import ensure_database, register_table
+    path = lake.silver("numbers")
+    spark.range(3).write.mode("overwrite").parquet(path)
+    ensure_database(spark, lake)
+    register_table(spark, lake, "numbers", path)
+    assert spark.table(f"{lake.database}.numbers").count() == 3
+    spark.range(7).write.mode("overwrite").parquet(path)
+    register_table(spark, lake, "numbers", path)
+    assert spark.table(f"{lake.database}.numbers").count() == 7
