@@ -192,3 +192,20 @@ def test_reregistering_after_a_rewrite_reads_new_files(spark, scratch):
     spark.range(7).write.mode("overwrite").parquet(path)
     register_table(spark, lake, "numbers", path)
     assert spark.table(f"{lake.database}.numbers").count() == 7
+
+
+def test_stored_silver_round_trips(spark, sf0001, scratch):
+    from marketlake.operators import analytics
+    from marketlake.sources.silver import SilverTables
+    lake = Lake(scratch, "round_trip_test")
+    source = BronzeSource(spark, sf0001)
+    refresh.refresh_silver(spark, source, lake, register=False)
+    stored = SilverTables.from_lake(spark, lake)
+    fresh = SilverTables.from_bronze(source)
+    for name in ("orders", "order_items", "order_reviews", "geolocation"):
+        assert_same_rows(spark_rows(stored.table(name)), spark_rows(fresh.table(name)))
+    assert_same_rows(
+        spark_rows(analytics.customer_state_revenue(stored.orders, stored.order_items,
+                                                    stored.customers)),
+        spark_rows(analytics.customer_state_revenue(fresh.orders, fresh.order_items,
+                                                    fresh.customers)))
