@@ -73,19 +73,46 @@ class ChangeLog:
     replacing that folder, so a replayed batch rewrites the same rows and the
     write costs the size of the batch, not of the table. The current table is
     the latest change per key.
+
+    Compaction folds every change up to a batch into a committed base snapshot
+    (``<root>/base``, numbered by that batch); readers then take the base plus
+    only the newer change folders, which partition pruning selects, so reading
+    stays bounded however long the stream runs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = SnapshotTable(spark, f"{self.root}/base")
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.root}/changes/batch_id={batch_id}")
 
-    def current(self, keys: list[str], columns: list[str]) -> DataFrame:
-        """Per key, the row of the newest batch that changed it."""
-        changes = self.spark.read.parquet(f"{self.root}/changes")
+    def _changes(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/changes")
+
+    def _latest_rows(self, keys: list[str], columns: list[str],
+                     through: int | None = None) -> DataFrame:
+        """Per key, the newest row with its batch_id, from the base and the newer
+        changes (only changes up to batch `through`, if given)."""
         values = [c for c in columns if c not in keys]
+        rows = self._changes().select(*keys, *values, "batch_id")
+        if through is not None:
+            rows = rows.where(F.col("batch_id") <= through)
+        upto = self.base.latest_version()
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") > upto).unionByName(
+                self.base.read(upto).select(*keys, *values, "batch_id"))
         latest = F.max(F.struct("batch_id", *values)).alias("_latest")
-        return changes.groupBy(*keys).agg(latest).select(
-            *keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*columns)
+        return rows.groupBy(*keys).agg(latest).select(
+            *keys, *[F.col(f"_latest.{c}").alias(c) for c in values + ["batch_id"]])
+
+    def current(self, keys: list[str], columns: list[str]) -> DataFrame:
+        """Per key, the row of the newest batch that changed it."""
+        return self._latest_rows(keys, columns).select(*columns)
+
+    def compact(self, keys: list[str], columns: list[str], upto: int) -> None:
+        """Fold all changes up to batch `upto` into a new committed base."""
+        if (self.base.latest_version() or -1) >= upto:
+            return
+        self.base.commit(self._latest_rows(keys, columns, through=upto), upto)

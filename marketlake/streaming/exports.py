@@ -37,6 +37,9 @@ HOURLY_CUTOFF_HOURS = 48
 # Records landing more than this many days after the order's last event are late.
 LATE_AFTER_DAYS = 7
 
+SELLER_REVENUE_COLUMNS = ["seller_id", "order_lines", "revenue_exact"]
+HOURLY_COLUMNS = ["window_start", "orders"]
+
 
 def landed_schema(spec: TableSpec) -> StructType:
     return StructType(spec.raw_schema().fields + [StructField(INGESTED_AT, TimestampNTZType())])
@@ -50,6 +53,23 @@ def read_landing(spark: SparkSession, landing_dir: str, spec: TableSpec,
     return reader.parquet(landing_dir)
 
 
+# Fold a change log into its base every this many micro-batches.
+COMPACT_EVERY = 50
+
+
+def _change_writer(log: ChangeLog, keys: list[str], columns: list[str],
+                   compact_every: int | None = None):
+    """foreachBatch function: write the batch's changed keys, and every
+    `compact_every` batches (default COMPACT_EVERY) fold the log into a new base."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        every = COMPACT_EVERY if compact_every is None else compact_every
+        log.write(batch, batch_id)
+        if every and batch_id > 0 and batch_id % every == 0:
+            log.compact(keys, columns, batch_id)
+
+    return write
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -123,7 +143,7 @@ def start_current_order_status(spark: SparkSession, landing_dir: str, state_dir:
     rows = read_landing(spark, landing_dir, ORDERS, max_files_per_trigger)
     changed = current_order_status(rows)
     writer = changed.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: log.write(batch, batch_id))
+        _change_writer(log, ["order_id"], CURRENT_STATE_COLUMNS))
     return _start(writer, checkpoint_dir, available_now)
 
 
@@ -151,13 +171,12 @@ def start_seller_running_revenue(spark: SparkSession, landing_dir: str, state_di
     running = lines.groupBy("seller_id").agg(
         count_rows().alias("order_lines"), exact_sum("price").alias("revenue_exact"))
     writer = running.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: log.write(batch, batch_id))
+        _change_writer(log, ["seller_id"], SELLER_REVENUE_COLUMNS))
     return _start(writer, checkpoint_dir, available_now)
 
 
 def read_seller_running_revenue(table_dir: str, spark: SparkSession) -> DataFrame:
-    current = ChangeLog(spark, table_dir).current(
-        ["seller_id"], ["seller_id", "order_lines", "revenue_exact"])
+    current = ChangeLog(spark, table_dir).current(["seller_id"], SELLER_REVENUE_COLUMNS)
     return current.select("seller_id", "order_lines", rounded(F.col("revenue_exact")).alias("revenue"))
 
 
@@ -201,9 +220,9 @@ def start_hourly_orders(spark: SparkSession, landing_dir: str, state_dir: str,
     )
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: log.write(batch, batch_id))
+        _change_writer(log, ["window_start"], HOURLY_COLUMNS))
     return _start(writer, checkpoint_dir, available_now)
 
 
 def read_hourly_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    return ChangeLog(spark, state_dir).current(["window_start"], ["window_start", "orders"])
+    return ChangeLog(spark, state_dir).current(["window_start"], HOURLY_COLUMNS)

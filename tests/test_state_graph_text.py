@@ -204,3 +204,32 @@ def test_late_arrivals_stream(spark, sf001, scratch):
           FROM (SELECT DISTINCT * FROM bronze_orders) AS d) AS t
     WHERE last_event_at IS NOT NULL AND ingested_at > last_event_at + INTERVAL 7 DAY"""
     assert_same_rows(got, duckdb_rows(expected_sql, sf001)[1])
+
+
+def test_change_log_compaction_keeps_latest_rows(spark, scratch):
+    from marketlake.sources.snapshots import ChangeLog
+    log = ChangeLog(spark, scratch)
+    schema = "k string, v long"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5), ("d", 1)], [("a", 9)]]
+    for batch_id, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, schema), batch_id)
+        if batch_id in (1, 3):
+            log.compact(["k"], ["k", "v"], batch_id)
+    got = {r.k: r.v for r in log.current(["k"], ["k", "v"]).collect()}
+    assert got == {"a": 9, "b": 5, "c": 1, "d": 1}
+    assert log.base.latest_version() == 3
+    # Compacting again up to an older batch changes nothing.
+    log.compact(["k"], ["k", "v"], 2)
+    assert {r.k: r.v for r in log.current(["k"], ["k", "v"]).collect()} == got
+
+
+def test_streams_compact_while_running(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "COMPACT_EVERY", 1)
+    landing = os.path.join(scratch, "landing")
+    land_in_batches(
+        spark, os.path.join(sf001, "bronze_orders.parquet"), landing,
+        lambda: [exports.start_current_order_status(spark, landing, f"{scratch}/state",
+                                                    f"{scratch}/ckpt", max_files_per_trigger=1)])
+    assert os.path.isdir(os.path.join(scratch, "state", "base"))
+    got = exports.read_current_order_status(spark, f"{scratch}/state")
+    assert_matches_sql(got, analytics_sql.CURRENT_ORDER_STATUS_SQL, sf001)
