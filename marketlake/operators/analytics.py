@@ -132,20 +132,14 @@ def interstate_flows(orders: DataFrame, items: DataFrame, customers: DataFrame,
         orders.where(is_delivered()).select("order_id", "customer_id")
         .join(customers.select("customer_id", "customer_state"), "customer_id")
     )
-    per_order_seller = items.groupBy("order_id", "seller_id").agg(
-        count_rows().alias("_lines"),
-        exact_sum("price").alias("_price"),
-        exact_sum("freight_value").alias("_freight"),
-        F.count("freight_value").alias("_freight_n"),
-    )
     per_state_seller = (
-        order_states.join(per_order_seller, "order_id")
+        order_states.join(items.select("order_id", "seller_id", "price", "freight_value"), "order_id")
         .groupBy("customer_state", "seller_id")
         .agg(
-            F.sum("_lines").alias("_lines"),
-            F.sum("_price").alias("_price"),
-            F.sum("_freight").alias("_freight"),
-            F.sum("_freight_n").alias("_freight_n"),
+            count_rows().alias("_lines"),
+            exact_sum("price").alias("_price"),
+            exact_sum("freight_value").alias("_freight"),
+            F.count("freight_value").alias("_freight_n"),
         )
     )
     return (
@@ -380,17 +374,12 @@ def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 3)
 
 def seller_monthly_top10(orders: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """The k sellers with the highest delivered item revenue per purchase month, ties kept."""
-    per_order = (
-        items.where(F.col("seller_id").isNotNull())
-        .groupBy("order_id", "seller_id")
-        .agg(count_rows().alias("_lines"), exact_sum("price").alias("_price"))
-    )
     per_month = (
         delivered_purchases(orders).select("order_id", "year_month")
-        .join(per_order, "order_id")
+        .join(items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id", "price"),
+              "order_id")
         .groupBy("year_month", "seller_id")
-        .agg(F.sum("_lines").cast("bigint").alias("order_lines"),
-             rounded(F.sum("_price")).alias("revenue"))
+        .agg(count_rows().alias("order_lines"), rounded(exact_sum("price")).alias("revenue"))
     )
     return _ranked_top(per_month, "year_month", "revenue", k).select(
         "year_month", "seller_id", "order_lines", "revenue", F.col("rank").cast("int").alias("rank")
@@ -455,12 +444,9 @@ def category_pair_cooccurrence(items: DataFrame, products: DataFrame) -> DataFra
     pairs (weighted by their order count). A set is bounded by the category
     vocabulary, and single-category orders produce nothing.
     """
-    order_categories = (
-        items.select("order_id", "product_id").distinct()
-        .join(products.where(F.col("product_category_name").isNotNull())
-              .select("product_id", "product_category_name").distinct(), "product_id")
-        .select("order_id", "product_category_name").distinct()
-    )
+    order_categories = items.select("order_id", "product_id").join(
+        products.where(F.col("product_category_name").isNotNull())
+        .select("product_id", "product_category_name"), "product_id")
     sets = (
         order_categories.groupBy("order_id")
         .agg(F.array_sort(F.collect_set("product_category_name")).alias("_set"))
@@ -511,12 +497,10 @@ def cumulative_monthly_revenue(monthly: DataFrame) -> DataFrame:
 def category_monthly_growth(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Delivered revenue per category and month, with the previous calendar
     month's revenue of the same category and the growth over it."""
-    per_order_product = items.groupBy("order_id", "product_id").agg(
-        exact_sum("price").alias("_price"))
     per_product_month = (
         delivered_purchases(orders).select("order_id", "year_month")
-        .join(per_order_product, "order_id")
-        .groupBy("product_id", "year_month").agg(F.sum("_price").alias("_price"))
+        .join(items.select("order_id", "product_id", "price"), "order_id")
+        .groupBy("product_id", "year_month").agg(exact_sum("price").alias("_price"))
     )
     revenue = (
         per_product_month.join(products.select("product_id", "product_category_name"), "product_id")
@@ -548,9 +532,9 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
     arrived after the estimated calendar date, and the mean whole days late
     (negative when early), to rank sellers on fulfilment.
 
-    Delivered orders are reduced to one row per order before the join, and a
-    seller's lines are counted per order first, so the hot seller's lines are
-    combined map-side.
+    Delivered orders are reduced to one row per order before the join on
+    order_id (which reuses that partitioning), and the hot seller's lines are
+    combined map-side in the final per-seller aggregation.
     """
     per_order = (
         delivered_with_estimate(orders)
@@ -561,17 +545,14 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
         .agg(count_rows().alias("_rows"), F.sum("_late").alias("_late"),
              F.sum("_delay").alias("_delay"))
     )
-    seller_orders = (
-        items.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id", "order_id").agg(count_rows().alias("_lines"))
-    )
     return (
-        seller_orders.join(per_order, "order_id")
+        items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
+        .join(per_order, "order_id")
         .groupBy("seller_id")
         .agg(
-            F.sum(F.col("_lines") * F.col("_rows")).cast("bigint").alias("delivered_lines"),
-            F.sum(F.col("_lines") * F.col("_late")).cast("bigint").alias("late_lines"),
-            F.sum(F.col("_lines") * F.col("_delay")).alias("_delay"),
+            F.sum("_rows").cast("bigint").alias("delivered_lines"),
+            F.sum("_late").cast("bigint").alias("late_lines"),
+            F.sum("_delay").alias("_delay"),
         )
         .select(
             "seller_id", "delivered_lines", "late_lines",
