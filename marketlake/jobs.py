@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import (
     analytics, approx, customers, geography, graph, marts, models, quality, serving, text,
 )
+from marketlake.operators.cleaning_sql import silver_ctes
 from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
 from marketlake.sources.catalog import lake_sql
@@ -180,6 +181,18 @@ GROUP BY c.customer_state
 """
 
 
+# The same figures as reference SQL over the raw tables, for tests.
+STATE_REVENUE_REFERENCE_SQL = silver_ctes("orders", "order_items", "customers") + """
+SELECT c.customer_state, COUNT(*) AS order_lines,
+       CAST(ROUND(SUM(CAST(i.price AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+FROM orders o
+JOIN order_items i ON o.order_id = i.order_id
+JOIN customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+GROUP BY c.customer_state
+"""
+
+
 def run_lake_sql_query(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Refresh silver and the catalog, then run SQL text with the lake as default database."""
     lake = _lake(spark, bronze_dir)

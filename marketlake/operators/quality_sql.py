@@ -103,3 +103,9 @@ REFRESH_LAKE_END_TO_END_SQL = _union(
     + [f"SELECT 'gold', '{n}', (SELECT COUNT(*) FROM ({q}) AS g)" for n, q in _GOLD.items()]
     + [f"SELECT 'output', '{n}', CAST({q} AS BIGINT)" for n, q in _OUTPUT_COUNTS.items()]
 )
+
+REGISTER_SILVER_TABLES_SQL = _union([
+    f"SELECT '{s.name}' AS table_name, CAST({pos} AS INTEGER) AS position, "
+    f"'{c}' AS column_name, '{t}' AS data_type"
+    for s in ALL_SPECS for pos, (c, t) in enumerate(s.columns, 1)
+])

@@ -45,6 +45,8 @@ REPORT_CASES = [
     (jobs.run_build_gold_tables, quality_sql.BUILD_GOLD_TABLES_SQL),
     (jobs.run_export_dashboard_datasets, quality_sql.EXPORT_DASHBOARD_DATASETS_SQL),
     (jobs.run_refresh_lake_end_to_end, quality_sql.REFRESH_LAKE_END_TO_END_SQL),
+    (jobs.run_register_silver_tables, quality_sql.REGISTER_SILVER_TABLES_SQL),
+    (jobs.run_lake_sql_query, jobs.STATE_REVENUE_REFERENCE_SQL),
 ]
 
 
