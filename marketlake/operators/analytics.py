@@ -237,7 +237,7 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def review_response_hours(reviews: DataFrame) -> DataFrame:
-    """Hours from survey creation to answer, per review score."""
+    """Hours from review request to answer, per review score."""
     timed = reviews.select(
         "review_score",
         try_parse_wall_clock("review_creation_date").alias("_created"),
