@@ -459,3 +459,9 @@ def run_kpi_total_customers(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def run_kpi_total_sellers(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return serving.kpi_total_sellers(silver_from_bronze(spark, bronze_dir).sellers)
+
+
+def run_freight_per_kg_by_lane(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return analytics.freight_per_kg_by_lane(
+        s.orders, s.order_items, s.products, s.customers, s.sellers)

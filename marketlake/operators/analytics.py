@@ -561,3 +561,38 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
             .alias("avg_days_late"),
         )
     )
+
+
+def freight_per_kg_by_lane(orders: DataFrame, items: DataFrame, products: DataFrame,
+                           customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Freight paid per kilogram of goods on each shipping lane (seller state to
+    customer state), over delivered order lines with a freight value and a
+    positive product weight, to spot expensive lanes.
+
+    Lines are summed per (customer state, seller) after the customer join, so
+    the hot seller is a few rows per state when it meets the seller table.
+    """
+    weights = products.where(F.col("product_weight_g") > 0).select("product_id", "product_weight_g")
+    weighted = (
+        items.where(F.col("freight_value").isNotNull() & F.col("seller_id").isNotNull())
+        .select("order_id", "product_id", "seller_id", "freight_value")
+        .join(weights, "product_id")
+    )
+    per_lane = (
+        orders.where(is_delivered()).select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .join(weighted, "order_id")
+        .groupBy("customer_state", "seller_id")
+        .agg(count_rows().alias("_lines"), exact_sum("freight_value").alias("_freight"),
+             F.sum(F.col("product_weight_g").cast("decimal(24,6)")).alias("_grams"))
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(F.sum("_lines").cast("bigint").alias("lines"), F.sum("_freight").alias("_freight"),
+             F.sum("_grams").alias("_grams"))
+    )
+    return per_lane.select(
+        "seller_state", "customer_state", "lines",
+        rounded(F.col("_freight")).alias("freight"),
+        rounded(F.col("_grams") / 1000, 3).alias("weight_kg"),
+        exact_mean(F.col("_freight") * 1000, F.col("_grams")).cast("double").alias("freight_per_kg"),
+    )

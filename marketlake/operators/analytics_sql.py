@@ -389,3 +389,19 @@ FROM dd JOIN order_items i ON dd.order_id = i.order_id
 WHERE dd.estimated_at IS NOT NULL AND i.seller_id IS NOT NULL
 GROUP BY i.seller_id
 """
+
+FREIGHT_PER_KG_BY_LANE_SQL = silver_ctes(
+    "orders", "order_items", "products", "customers", "sellers") + f"""
+SELECT s.seller_state, c.customer_state, COUNT(*) AS lines,
+       {sql_money_sum('i.freight_value')} AS freight,
+       CAST(ROUND(SUM(CAST(p.product_weight_g AS {DEC})) / 1000, 3) AS DOUBLE) AS weight_kg,
+       CAST(SUM(CAST(i.freight_value AS {DEC})) AS DOUBLE) * 1000
+         / CAST(SUM(CAST(p.product_weight_g AS {DEC})) AS DOUBLE) AS freight_per_kg
+FROM orders o JOIN order_items i ON o.order_id = i.order_id
+JOIN products p ON i.product_id = p.product_id
+JOIN customers c ON o.customer_id = c.customer_id
+JOIN sellers s ON i.seller_id = s.seller_id
+WHERE o.order_status = 'delivered' AND i.freight_value IS NOT NULL
+  AND p.product_weight_g > 0
+GROUP BY 1, 2
+"""

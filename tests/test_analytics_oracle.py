@@ -45,6 +45,7 @@ CASES = [
     (jobs.run_geolocation_prefix_conflicts, sql.GEOLOCATION_PREFIX_CONFLICTS_SQL),
     (jobs.run_seller_customer_distance, sql.SELLER_CUSTOMER_DISTANCE_SQL),
     (jobs.run_seller_delivery_performance, sql.SELLER_DELIVERY_PERFORMANCE_SQL),
+    (jobs.run_freight_per_kg_by_lane, sql.FREIGHT_PER_KG_BY_LANE_SQL),
 ]
 
 
