@@ -48,6 +48,9 @@ def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return cast_columns(kept_rows(raw, spec), spec).select(*spec.column_names)
 
 
+REJECTED_SCHEMA = "table_name string, missing_columns array<string>, record string"
+
+
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Distinct raw rows dropped for a missing required column.
 
@@ -56,11 +59,7 @@ def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """
     cols = spec.column_names
     if not spec.required:
-        return distinct_rows(raw, spec).limit(0).select(
-            F.lit(spec.name).alias("table_name"),
-            F.array().cast("array<string>").alias("missing_columns"),
-            F.lit(None).cast("string").alias("record"),
-        )
+        return raw.sparkSession.createDataFrame([], REJECTED_SCHEMA)
     missing = F.filter(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols if c in spec.required]),
         lambda x: x.isNotNull(),
@@ -76,8 +75,9 @@ def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def cast_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per numeric column and raw text: kept rows whose non-NULL text does not convert."""
+def cast_failures(raw: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """Per numeric column and raw text: kept rows whose non-NULL text does not
+    convert; None for a table without numeric columns."""
     if not spec.casts:
         return None
     kept = kept_rows(raw, spec)
