@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from marketlake.functions.common import as_col
 
 # yyyy-MM-dd HH:mm:ss, nothing before or after.
-WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 SECONDS_PER_DAY = 86400
 
 
+# Start and length of year, month, day, hour, minute and second in that layout.
+_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+
+
 def try_parse_wall_clock(c: Column | str) -> Column:
-    """yyyy-MM-dd HH:mm:ss text to TIMESTAMP_NTZ; NULL for any other text."""
+    """yyyy-MM-dd HH:mm:ss text to TIMESTAMP_NTZ; NULL for any other text or an
+    impossible date. One regex match validates the fixed-width layout, so the
+    fields are plain substrings."""
     c = as_col(c)
-    parts = [F.regexp_extract(c, WALL_CLOCK, i).try_cast("int") for i in range(1, 7)]
+    parts = [F.substring(c, start, length).try_cast("int") for start, length in _FIELDS]
     return F.when(c.rlike(WALL_CLOCK), F.try_make_timestamp_ntz(*parts))
 
 
