@@ -23,9 +23,10 @@ def strip_spaces(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Text to double when it is a decimal number, else NULL."""
+    """Text to double when it is a decimal number, else NULL. The cast itself
+    ignores the surrounding white space the pattern allows."""
     c = as_col(c)
-    return F.when(c.rlike(DECIMAL_NUMBER), strip_spaces(c).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
