@@ -57,27 +57,32 @@ def key_conflict_report(silver: SilverTables) -> DataFrame:
     return union_all(frames)
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column of one table."""
+def column_cells(df: DataFrame, table_name: str) -> DataFrame:
+    """Every cell of a table as (table_name, column_name, value as text)."""
     cells = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in df.columns
     ])
-    return (
-        df.select(F.inline(cells))
-        .groupBy("column_name")
-        .agg(
-            count_rows().alias("rows"),
-            (count_rows() - F.count("value")).alias("nulls"),
-            F.count_distinct("value").alias("distinct_values"),
-        )
-        .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
-                "distinct_values")
+    return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
+
+
+def profile_cells(cells: DataFrame) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values per (table, column)."""
+    return cells.groupBy("table_name", "column_name").agg(
+        count_rows().alias("rows"),
+        (count_rows() - F.count("value")).alias("nulls"),
+        F.count_distinct("value").alias("distinct_values"),
     )
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of every column of one table."""
+    return profile_cells(column_cells(df, table_name))
+
+
 def column_null_profile(source: BronzeSource) -> DataFrame:
-    """Profile of every column of the nine exports, landing time included."""
+    """Profile of every column of the nine exports, landing time included. Each
+    export is aggregated on its own (measured faster than one combined pass)."""
     return union_all([column_profile(source.raw(s), s.bronze_table) for s in ALL_SPECS])
 
 
