@@ -35,3 +35,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Tables of up to this many bytes may be broadcast.
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark df for broadcasting if its rows, of about ``row_bytes`` each, are few
+    enough; otherwise Spark joins it by a shuffle."""
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import ascii_lower, row_hash, stored
 
 #: Everything in ASCII but digits and letters separates words.
-WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Windows are broadcast in blocks of at most this many bytes.
 BLOCK_BYTES = 16 << 20
 
 
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_BREAK), "")
+    """The words as written; those compared are lower-cased one by one, which is much
+    cheaper than lower-casing long texts that are not plain ASCII."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -25,7 +27,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> Dat
     words, but not none, is one window."""
     last = F.greatest(F.size("words") - size, F.lit(0))
     return (
-        items.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("words"))
+        items.select(F.col(id_col).cast("string").alias("item"), words(ascii_lower(F.col(text_col))).alias("words"))
         .where(F.size("words") > 0)
         .select("item", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i + 1, size))).alias("window"))
         .distinct()
@@ -37,7 +39,7 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame, text_col: str) -> Data
 
     A document can hold a whole window only if it holds the window's first word in
     order of rarity, so that word alone has to be joined."""
-    tokens = docs.select(F.explode(words(F.col(text_col))).alias("word"))
+    tokens = docs.select(F.explode(words(F.col(text_col))).alias("word")).select(ascii_lower(F.col("word")).alias("word"))
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
     size = vocabulary.agg(F.sum(F.octet_length("word") + 32)).first()[0] or 0
     if size <= BLOCK_BYTES:
@@ -72,20 +74,22 @@ def find_contamination(
     and text are reported once. Windows are joined by their rarest word, bounded by
     the document's length, and then compared word by word.
     """
-    windows = stored(with_rarest_word(item_windows(items, item_id_col, item_text_col, window), docs, text_col), "windows")
-    size = windows.agg(F.sum(F.octet_length(F.array_join("window", "")) + 16 * F.size("window") + 128)).first()[0] or 0
+    windows = with_rarest_word(item_windows(items, item_id_col, item_text_col, window), docs, text_col)
+    passage = F.array_join("window", " ").alias("passage")
+    windows = stored(windows.select("item", "word", "offset", F.size("window").alias("length"), passage), "windows")
+    size = windows.agg(F.sum(F.octet_length("passage") + 128)).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
 
     spots = docs.select(
         F.col(id_col).alias("id"), row_hash(F.col(text_col)).alias("row"), words(F.col(text_col)).alias("words")
     ).select("id", "row", "words", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "token"))
     start = F.col("pos") - F.col("offset")
-    length = F.size("window")
+    length = F.col("length")
     found = (
-        (F.col("token") == F.col("word"))
+        (ascii_lower(F.col("token")) == F.col("word"))
         & (start >= 0)
         & (start + length <= F.col("n_words"))
-        & (F.slice("words", start + 1, length) == F.col("window"))
+        & (ascii_lower(F.array_join(F.slice("words", start + 1, length), " ")) == F.col("passage"))
     )
     hits = None
     for block in range(blocks):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, lines, urls
+from marketlake.llm import contamination, lines, neighbours, quality, severity, urls
 
 URL_RULES = [
     ("com/", "allow"),
@@ -46,3 +46,21 @@ def run_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest of what is left."""
     kept = lines.drop_shared_lines(table(spark, tables_dir, "documents"))
     return kept.select(F.col("doc.doc_id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: expected severity, most likely grade and whether it is toxic."""
+    graded = severity.toxic_severity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return graded.withColumnRenamed("id", "doc_id")
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    found = neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: perplexity under a model of trusted text, and the verdict."""
+    judged = quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return judged.select(F.col("doc.doc_id").alias("doc_id"), F.col("doc.lang").alias("lang"), "perplexity", "rejected")
