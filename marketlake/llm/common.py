@@ -45,3 +45,11 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark df for broadcasting if its rows, of about ``row_bytes`` each, are few
     enough; otherwise Spark joins it by a shuffle."""
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
+def without_rows(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents, all columns kept, but for those that ``unwanted`` names by ``id``
+    and ``row``."""
+    names = unwanted.select(F.col("id").alias("_unwanted_id"), F.col("row").alias("_unwanted_row"))
+    same = F.col(id_col).eqNullSafe(F.col("_unwanted_id")) & (row_hash(F.col(text_col)) == F.col("_unwanted_row"))
+    return docs.join(broadcast_if_small(names, 32), same, "left_anti")

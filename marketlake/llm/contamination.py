@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import ascii_lower, row_hash, stored
+from marketlake.llm.common import ascii_lower, row_hash, stored, without_rows
 
 #: Everything in ASCII but digits and letters separates words.
 WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -117,3 +117,9 @@ def find_contamination(
 def is_contaminated(min_share: int = 20) -> Column:
     """True if at least one in ``min_share`` words of a document was hit."""
     return (F.col("n_hit") > 0) & (min_share * F.col("n_hit") >= F.col("n_words"))
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, all columns kept, of which less than a twentieth was hit."""
+    found = stored(find_contamination(docs, items, id_col, text_col).where(is_contaminated()), "contaminated")
+    return without_rows(docs, found, id_col, text_col)

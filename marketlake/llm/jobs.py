@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, lines, neighbours, quality, severity, urls
+from marketlake.llm import (
+    class_model, contamination, lines, neighbours, pieces, quality, severity, similarity, token_files, urls,
+)
 
 URL_RULES = [
     ("com/", "allow"),
@@ -20,6 +28,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words inside benchmark passages, and the items they come from."""
     found = contamination.find_contamination(
@@ -64,3 +77,40 @@ def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: perplexity under a model of trusted text, and the verdict."""
     judged = quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
     return judged.select(F.col("doc.doc_id").alias("doc_id"), F.col("doc.lang").alias("lang"), "perplexity", "rejected")
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: size of its set of word triples and the group it belongs to."""
+    grouped = similarity.near_duplicates(table(spark, tables_dir, "documents"))
+    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def run_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SentencePiece ids and the text decoded from them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    encode, decode = pieces.piece_codec(docs, tokenizer_path("piece_bpe_32k.model"))
+    return docs.select("doc_id", encode("text").alias("piece_ids")).withColumn("decoded", decode("piece_ids"))
+
+
+def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and report each one from the files."""
+    docs = table(spark, tables_dir, "documents")
+    listing = token_files.write_tokens(docs, tokenizer_path("word_bpe_49k.json"), end_id=2)
+
+    def summary(file: token_files.TokenFile, start: int) -> Iterator[pa.RecordBatch]:
+        sizes = file.entries["size"].astype(np.int64) // 4
+        starts = start + np.cumsum(sizes) - sizes
+        checks = [zlib.crc32(file.tokens(i)) for i in range(len(file))]
+        ids = [file.doc_id(i) for i in range(len(file))]
+        columns = [pa.array(ids, pa.int64()), pa.array(starts), pa.array(sizes), pa.array(checks, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.read_tokens(listing, summary, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def run_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a class bigram model that a tenth of the
+    documents, chosen by a checksum of their id, had no part in."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = class_model.score_texts(table(spark, tables_dir, "documents"), held_out)
+    return scored.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -88,3 +88,15 @@ def drop_shared_lines(
         .otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
         .alias("kept"),
     )
+
+
+def without_shared_lines(docs: DataFrame, text_col: str = "text", **rules: int) -> DataFrame:
+    """The documents with their shared lines removed and all columns kept. Texts that
+    lose no line, null included, stay as they are; ``n_chars``, if there, follows."""
+    cut = F.col("n_dropped") > 0
+    new = {
+        text_col: F.when(cut, F.col("kept")).otherwise(F.col(f"doc.{text_col}")),
+        "n_chars": F.when(cut, F.char_length("kept").cast("long")).otherwise(F.col("doc.n_chars") if "n_chars" in docs.columns else F.lit(None)),
+    }
+    kept = drop_shared_lines(docs, text_col=text_col, **rules)
+    return kept.select(*[(new[c] if c in new else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -174,3 +174,8 @@ def judge_quality(
         F.pow(F.lit(2.0), F.col("s.bits") / F.col("s.chars")).alias("perplexity"),
         F.coalesce((F.col("s.chars") > 1) & (over > F.coalesce("lim", F.lit(general))), F.lit(False)).alias("rejected"),
     )
+
+
+def without_junk(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that aren't rejected, all columns kept."""
+    return judge_quality(docs, labels).where(~F.col("rejected")).select("doc.*")
