@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from marketlake.llm.word_memo import chunks
+
+#: Bytes hashed at once, to bound the memory for their powers.
+HASHED_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Puts a blank behind every text.
 BLANK = pa.array(["", " "], pa.large_string())
@@ -46,9 +50,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_and_suffix_hashes(texts: pa.Array, suffix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """As :func:`word_hashes`, with hashes of the last ``suffix`` bytes of each word."""
+    words, suffixes, ends = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), size_limit=HASHED_BYTES):
+        found, tails, stops = hash_part(part["text"], suffix)
+        words.append(found)
+        suffixes.append(tails)
+        ends.append(stops[1:] + ends[-1][-1])
+    return np.concatenate(words), np.concatenate(suffixes), np.concatenate(ends)
+
+
+def hash_part(texts: pa.Array, suffix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spaced = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_string()), BLANK[0], BLANK[1])
-    if not len(spaced):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.zeros(1, np.int64)
     offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset : spaced.offset + len(spaced) + 1]
     data = np.frombuffer(spaced.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import broadcast_if_small, row_hash, stored
+from marketlake.llm.common import broadcast_if_small, row_hash, stored, without_rows
 from marketlake.llm.components import components
 from marketlake.llm.hashing import mix, word_hashes
 from marketlake.llm.word_memo import chunks
