@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +49,12 @@ def tokenize(docs: DataFrame) -> DataFrame:
                 ends = ends[1:] + np.arange(1, len(ends))
                 distinct, first, tokens = np.unique(words, return_index=True, return_inverse=True)
                 training = ~np.repeat(part["held_out"].to_numpy(zero_copy_only=False), np.diff(ends, prepend=0))
+                order = np.argsort(-np.bincount(tokens), kind="stable")  # frequent words get small numbers, which pack well
+                distinct, first, tokens = distinct[order], first[order], np.argsort(order)[tokens]
                 counts = np.bincount(tokens[training], minlength=len(distinct))
                 row = {
                     "block": uuid.uuid4().int >> 65, "ids": part["id"].to_pylist(), "held_out": part["held_out"].to_pylist(), "ends": ends,
-                    "tokens": tokens.astype(np.uint32).tobytes(), "words": distinct.astype(np.int64),
+                    "tokens": zstandard.compress(tokens.astype(np.uint32).tobytes(), 1), "words": distinct.astype(np.int64),
                     "suffixes": (suffixes[first] % np.uint64(SUFFIX_UNITS)).astype(np.int32), "counts": counts.astype(np.int32),
                 }
                 yield pa.RecordBatch.from_pylist([row], schema)
@@ -73,9 +76,13 @@ def word_units(words: np.ndarray, suffixes: np.ndarray, frequent: np.ndarray) ->
     return np.where(words == END.astype(np.int64), 0, units)
 
 
-def unit_sequences(tokens: bytes, ends: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def unpack(tokens: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(tokens), np.uint32)
+
+
+def unit_sequences(tokens: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit before each token, and the token's own; texts start after an end."""
-    own = units[np.frombuffer(tokens, np.uint32)]
+    own = units[tokens]
     before = np.concatenate([[0], own[:-1]])
     return before, own
 
@@ -89,7 +96,7 @@ def count_unit_pairs(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
             for row in batch.to_pylist():
                 ends = np.array(row["ends"])
                 units = word_units(np.array(row["words"]), np.array(row["suffixes"]), frequent)
-                before, own = unit_sequences(row["tokens"], ends, units)
+                before, own = unit_sequences(unpack(row["tokens"]), units)
                 training = ~np.repeat(np.array(row["held_out"], bool), np.diff(ends, prepend=0))
                 total += np.bincount((before * UNITS + own)[training], minlength=UNITS * UNITS)
         seen = np.flatnonzero(total)
@@ -208,11 +215,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         model, parts = shared.value, []  # every block of words has its texts
         for row in block.to_pylist():
-            ends, tokens_at = np.array(row["ends"]), np.frombuffer(row["tokens"], np.uint32)
+            ends, tokens_at = np.array(row["ends"]), unpack(row["tokens"])
             seen = np.zeros(len(row["words"]))
             seen[found["place"].to_numpy()] = found["n"].to_numpy()
             classes = model.unit_class[word_units(np.array(row["words"]), np.array(row["suffixes"]), model.frequent)]
-            before, own = unit_sequences(row["tokens"], ends, classes)
+            before, own = unit_sequences(tokens_at, classes)
             word = np.where(seen > 0, np.log10(np.maximum(seen, 1)) + model.word[classes], model.unseen[classes])
             base = np.log10((seen + 0.1) / (tokens + 0.1 * (distinct + 1)))
             starts = np.concatenate([[0], ends[:-1]])

@@ -167,12 +167,12 @@ def write_tokens(
         part = first["part"][0].as_py()
         yield pa.RecordBatch.from_pydict({"file": [name], "part": pa.array([part], pa.int32()), "docs": [n], "tokens": [tokens]})
 
-    ordered = (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .repartitionByRange(files, "id")
-        .sortWithinPartitions("id")
-        .withColumn("part", F.spark_partition_id())
-    )
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # limits from the ids alone; a range partitioning by Spark would read all texts for them
+    shares = [i / files for i in range(1, files)] or [0.5]
+    limits = rows.agg(F.percentile_approx("id", shares, 100 * files)).first()[0] or []
+    part = F.size(F.filter(F.lit(sorted(set(limits))).cast("array<bigint>"), lambda limit: limit < F.col("id")))
+    ordered = rows.withColumn("part", F.coalesce(part, F.lit(0))).repartitionById(files, "part").sortWithinPartitions("id")
     listing = ordered.mapInArrow(run, "file string, part int, docs long, tokens long")
     listing.write.parquet(f"{folder}/listing")
     return spark.read.schema(listing.schema).parquet(f"{folder}/listing").withColumn("folder", F.lit(folder))
