@@ -13,10 +13,11 @@ from pyspark.sql.types import DecimalType
 
 from marketlake.functions.common import as_col
 
-# Per-value precision: up to 10**17 with six decimals; sums widen to decimal(38, 6).
-MONEY = DecimalType(24, 6)
-# Ratio precision for exact means of sums.
-RATIO = DecimalType(38, 12)
+# Up to 28 digits before the point and 10 after it, for single values and for sums.
+# A value or sum beyond that fails the job with an error that names it.
+MONEY = DecimalType(38, 10)
+# Totals of whole numbers; dividing two of them keeps 19 decimals.
+WHOLE = DecimalType(19, 0)
 
 
 def to_money(c: Column | str) -> Column:
@@ -42,12 +43,11 @@ def money_sum_or_zero(c: Column | str, places: int = 2) -> Column:
     return rounded(F.coalesce(exact_sum(c), F.lit(0).cast(MONEY)), places)
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """total / count as an exact decimal (NULL when count is 0 or NULL)."""
-    return F.try_divide(total.cast(RATIO), count.cast(RATIO))
+def mean(total: Column, count: Column) -> Column:
+    """total / count as double, unrounded; NULL when count is 0 or NULL."""
+    return F.try_divide(total.cast("double"), count.cast("double"))
 
 
-def rounded_mean(c: Column | str, places: int) -> Column:
-    """Mean of the non-NULL values, computed exactly and rounded half away from zero."""
-    c = as_col(c)
-    return rounded(exact_mean(F.sum(c.cast(MONEY)), F.count(c)), places)
+def rounded_mean(total: Column, count: Column, places: int) -> Column:
+    """Mean of whole numbers, rounded half away from zero only once."""
+    return rounded(F.try_divide(total.cast(WHOLE), count.cast(WHOLE)), places)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.common import as_col
 
 # yyyy-MM-dd HH:mm:ss, nothing before or after.
-WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
+WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 SECONDS_PER_DAY = 86400
 
 
@@ -43,6 +43,14 @@ def parse_wall_clock_strict(c: Column | str, label: str) -> Column:
     return F.when(bad, F.raise_error(message)).otherwise(parsed)
 
 
+def valid_wall_clock(c: Column | str, label: str) -> Column:
+    """True, or the failure of the job on text that does not parse. For use in a
+    filter: Spark leaves out unused columns, and their errors with them, but no filter."""
+    c = as_col(c)
+    message = F.concat(F.lit(f"unparseable {label}: '"), c, F.lit("'"))
+    return F.when(try_parse_wall_clock(c).isNull(), F.raise_error(message).cast("boolean")).otherwise(True)
+
+
 def _second_of_day(t: Column) -> Column:
     return F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
-from marketlake.functions.money import MONEY, exact_mean, exact_sum, rounded
+from marketlake.functions.money import MONEY, exact_sum, mean, rounded, rounded_mean
 from marketlake.functions.timeparse import (
     calendar_days,
     elapsed_hours,
@@ -148,7 +148,7 @@ def interstate_flows(orders: DataFrame, items: DataFrame, customers: DataFrame,
         .agg(
             F.sum("_lines").cast("bigint").alias("order_lines"),
             rounded(F.sum("_price")).alias("revenue"),
-            exact_mean(F.sum("_freight"), F.sum("_freight_n")).cast("double").alias("avg_freight"),
+            mean(F.sum("_freight"), F.sum("_freight_n")).alias("avg_freight"),
         )
     )
 
@@ -181,7 +181,7 @@ def late_delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
         .select(
             "customer_state", "delivered_orders", "late_orders",
             (F.col("late_orders") / F.col("delivered_orders")).alias("late_rate"),
-            exact_mean(F.col("_early_sum"), F.col("delivered_orders")).cast("double")
+            mean(F.col("_early_sum"), F.col("delivered_orders"))
             .alias("avg_days_early"),
         )
     )
@@ -194,7 +194,7 @@ def delivery_days_by_month(orders: DataFrame) -> DataFrame:
         .groupBy(year_month("purchased_at").alias("year_month"))
         .agg(count_rows().alias("orders"), F.sum("delivery_days").alias("_days"))
         .select("year_month", "orders",
-                rounded(exact_mean(F.col("_days"), F.col("orders")), 1).alias("avg_delivery_days"))
+                rounded_mean(F.col("_days"), F.col("orders"), 1).alias("avg_delivery_days"))
     )
     return out.orderBy(F.asc_nulls_last("year_month"))
 
@@ -216,7 +216,7 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame, products: Dat
              F.sum("_scored").cast("bigint").alias("scored"),
              F.sum("_score_sum").alias("_score_sum"))
         .select("product_category_name", "review_lines", "scored",
-                rounded(exact_mean(F.col("_score_sum"), F.col("scored")), 2).alias("avg_score"))
+                rounded_mean(F.col("_score_sum"), F.col("scored"), 2).alias("avg_score"))
     )
 
 
@@ -232,7 +232,7 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
              F.sum("_scored").cast("bigint").alias("scored"),
              F.sum("_score_sum").alias("_score_sum"))
         .select("delay_days", "reviews", "scored",
-                exact_mean(F.col("_score_sum"), F.col("scored")).cast("double").alias("avg_score"))
+                mean(F.col("_score_sum"), F.col("scored")).alias("avg_score"))
     )
 
 
@@ -285,7 +285,7 @@ def payment_installments_profile(payments: DataFrame) -> DataFrame:
     return payments.groupBy("payment_type", "payment_installments").agg(
         count_rows().alias("payments"),
         rounded(exact_sum("payment_value")).alias("total_value"),
-        exact_mean(exact_sum("payment_value"), F.count("payment_value")).cast("double")
+        mean(exact_sum("payment_value"), F.count("payment_value"))
         .alias("avg_value"),
     )
 
@@ -341,7 +341,7 @@ def seller_scorecard(items: DataFrame, reviews: DataFrame) -> DataFrame:
         sold.select("seller_id", "order_id").distinct()
         .join(review_sums_per_order(reviews), "order_id")
         .groupBy("seller_id")
-        .agg(exact_mean(F.sum("_score_sum"), F.sum("_scored")).cast("double")
+        .agg(mean(F.sum("_score_sum"), F.sum("_scored"))
              .alias("avg_review_score"))
     )
     return totals.join(scores, "seller_id", "left")
@@ -402,7 +402,7 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
         "product_category_name",
         rounded(F.col("_g")).alias("goods"),
         rounded(F.col("_f")).alias("freight"),
-        F.when(denominator != 0, exact_mean(F.col("_f"), denominator)).cast("double")
+        F.when(denominator != 0, mean(F.col("_f"), denominator))
         .alias("freight_share"),
     )
 
@@ -477,7 +477,7 @@ def average_order_value_by_month(orders: DataFrame, items: DataFrame) -> DataFra
     return sums.select(
         "year_month", "orders", rounded(F.col("_g")).alias("goods"),
         rounded(F.col("_f")).alias("freight"),
-        exact_mean(F.col("_g") + F.col("_f"), F.col("orders")).cast("double").alias("avg_order_value"),
+        mean(F.col("_g") + F.col("_f"), F.col("orders")).alias("avg_order_value"),
     ).orderBy("year_month")
 
 
@@ -557,7 +557,7 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
         .select(
             "seller_id", "delivered_lines", "late_lines",
             (F.col("late_lines") / F.col("delivered_lines")).alias("late_rate"),
-            exact_mean(F.col("_delay"), F.col("delivered_lines")).cast("double")
+            mean(F.col("_delay"), F.col("delivered_lines"))
             .alias("avg_days_late"),
         )
     )
@@ -594,5 +594,5 @@ def freight_per_kg_by_lane(orders: DataFrame, items: DataFrame, products: DataFr
         "seller_state", "customer_state", "lines",
         rounded(F.col("_freight")).alias("freight"),
         rounded(F.col("_grams") / 1000, 3).alias("weight_kg"),
-        exact_mean(F.col("_freight") * 1000, F.col("_grams")).cast("double").alias("freight_per_kg"),
+        (mean(F.col("_freight"), F.col("_grams")) * 1000).alias("freight_per_kg"),
     )

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
-from marketlake.functions.money import exact_mean, exact_sum, rounded, to_money
-from marketlake.functions.timeparse import parse_wall_clock_strict, whole_days
+from marketlake.functions.money import exact_sum, rounded, rounded_mean, to_money
+from marketlake.functions.timeparse import try_parse_wall_clock, valid_wall_clock, whole_days
 
 DELIVERED = "delivered"
 
@@ -101,16 +101,21 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 def order_delivery_days(orders: DataFrame) -> DataFrame:
     """Delivered order rows with parsed purchase and delivery times and whole
     elapsed days. Text that is present but not yyyy-MM-dd HH:mm:ss fails the job."""
-    rows = orders.where(
+    timed = (
         is_delivered()
         & has_text("order_purchase_timestamp")
         & has_text("order_delivered_customer_date")
     )
+    checked = (
+        valid_wall_clock("order_purchase_timestamp", "purchase time")
+        & valid_wall_clock("order_delivered_customer_date", "delivery time")
+    )
+    rows = orders.where(F.when(timed, checked).otherwise(False))
     timed = rows.select(
         "order_id",
         "customer_id",
-        parse_wall_clock_strict("order_purchase_timestamp", "purchase time").alias("purchased_at"),
-        parse_wall_clock_strict("order_delivered_customer_date", "delivery time").alias("delivered_at"),
+        try_parse_wall_clock("order_purchase_timestamp").alias("purchased_at"),
+        try_parse_wall_clock("order_delivered_customer_date").alias("delivered_at"),
         *[c for c in rows.columns if c not in ("order_id", "customer_id")],
     )
     return timed.select(
@@ -134,7 +139,7 @@ def avg_delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataF
         .agg(F.sum("_n").cast("bigint").alias("total_orders"), F.sum("_days").alias("_days"))
         .select(
             "customer_state", "total_orders",
-            rounded(exact_mean(F.col("_days"), F.col("total_orders")), 1).alias("avg_delivery_days"),
+            rounded_mean(F.col("_days"), F.col("total_orders"), 1).alias("avg_delivery_days"),
         )
     )
     return order_by_measure(out, "avg_delivery_days", ["customer_state"], descending=False)
@@ -145,7 +150,7 @@ def payment_method_breakdown(payments: DataFrame) -> DataFrame:
     out = payments.groupBy("payment_type").agg(
         count_rows().alias("total_orders"),
         rounded(exact_sum("payment_value")).alias("total_value"),
-        rounded(exact_mean(F.sum("payment_installments"), F.count("payment_installments")), 1)
+        rounded_mean(F.sum("payment_installments"), F.count("payment_installments"), 1)
         .alias("avg_installments"),
     )
     return order_by_measure(out, "total_orders", ["payment_type"], descending=True)

@@ -14,8 +14,10 @@ reordered export is never silently mislabelled.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.specs import TableSpec
 
@@ -26,10 +28,10 @@ class MissingColumnError(ValueError):
     pass
 
 
-def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV export with a header, every column as text."""
+def read_export_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Read CSV files that share one header, every column as text."""
     return (
-        spark.read.option("header", "true")
+        spark.read.option("header", "true").option("enforceSchema", "false")
         .option("inferSchema", "false")
         .option("quote", '"')
         .option("escape", '"')
@@ -39,6 +41,21 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     )
 
 
+def read_csv_by_header(spark: SparkSession, path: str, columns: list[str], table: str,
+                       multi_line: bool = False) -> DataFrame:
+    """Read a folder of CSV files, each by its own header: files may order their columns
+    differently, and one that lacks a column fails the read."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    parts = [select_by_name(read_export_csv(spark, row.files, multi_line), columns, table) for row in layouts]
+    if not parts:
+        return select_by_name(read_export_csv(spark, path, multi_line), columns, table)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def select_by_name(df: DataFrame, columns: list[str], table: str) -> DataFrame:
     missing = [c for c in columns if c not in df.columns]
     if missing:
@@ -68,7 +85,7 @@ class BronzeSource:
         if self.fmt == "parquet":
             return self.spark.read.parquet(self.path(spec))
         if self.fmt == "csv":
-            return read_export_csv(self.spark, self.path(spec), spec.multi_line)
+            return read_csv_by_header(self.spark, self.path(spec), spec.column_names, spec.bronze_table, spec.multi_line)
         raise ValueError(f"unknown bronze format {self.fmt}")
 
     def read(self, spec: TableSpec, with_ingested_at: bool = False) -> DataFrame:

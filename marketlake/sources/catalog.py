@@ -25,9 +25,14 @@ def register_table(spark: SparkSession, lake: Lake, name: str, path: str,
                    ddl_columns: str | None = None) -> None:
     """Create the table over an existing Parquet folder if absent and point it at
     `path`; setting the location also drops cached file listings, so a rewritten
-    folder is read afresh. Re-running changes nothing."""
+    folder is read afresh. A table whose stored columns changed is registered anew.
+    Re-running changes nothing."""
     qualified = lake.qualified(name)
     columns = f"({ddl_columns}) " if ddl_columns else ""
+    if ddl_columns is None and spark.catalog.tableExists(qualified):
+        stored = spark.read.parquet(path).schema
+        if [(f.name, f.dataType) for f in spark.table(qualified).schema] != [(f.name, f.dataType) for f in stored]:
+            spark.sql(f"DROP TABLE {qualified}")  # an external table: its files stay
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} {columns}USING parquet "
         f"LOCATION {_sql_string(path)}"

@@ -14,13 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.marketlake.lake.root"
-DEFAULT_DATABASE = "marketlake"
 
 
 @dataclass(frozen=True)
 class Lake:
     root: str
-    database: str = DEFAULT_DATABASE
+    database: str
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
@@ -53,14 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def default_lake(spark: SparkSession, bronze_root: str, database: str = DEFAULT_DATABASE) -> Lake:
+def default_lake(spark: SparkSession, bronze_root: str, database: str | None = None) -> Lake:
     """The lake for a bronze root: the configured lake root, else a folder under
-    the shared checkpoint directory keyed by the bronze root."""
+    the shared checkpoint directory keyed by the bronze root. Unless named, its
+    database gets a name of its own too, so lakes never share tables."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
         key = hashlib.sha1(bronze_root.encode()).hexdigest()[:12]
         root = f"{shared_dir(spark).rstrip('/')}/lake-{key}"
-    return Lake(root, database)
+    return Lake(root, database or f"marketlake_{hashlib.sha1(root.encode()).hexdigest()[:12]}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -31,7 +31,9 @@ class SnapshotTable:
         """Newest committed version (optionally the newest below a version)."""
         try:
             commits = self.spark.read.schema("version long").json(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if below is not None:
             commits = commits.where(F.col("version") < below)

@@ -38,7 +38,6 @@ HOURLY_CUTOFF_HOURS = 48
 LATE_AFTER_DAYS = 7
 
 SELLER_REVENUE_COLUMNS = ["seller_id", "order_lines", "revenue_exact"]
-HOURLY_COLUMNS = ["window_start", "orders"]
 
 
 def landed_schema(spec: TableSpec) -> StructType:
@@ -115,21 +114,20 @@ def late_order_records(rows: DataFrame) -> DataFrame:
 def start_late_arrivals(spark: SparkSession, landing_dir: str, late_dir: str, checkpoint_dir: str,
                         available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append each distinct late record once. Exact copies share their landing
-    time and arrive together, so a one-hour watermark on it bounds the state."""
-    rows = read_landing(spark, landing_dir, ORDERS, max_files_per_trigger)
-    late = (
-        late_order_records(rows)
-        .withColumn("_event_time", F.col(INGESTED_AT).cast("timestamp"))
-        .withWatermark("_event_time", "1 hour")
-        .dropDuplicates(ORDERS.column_names + [INGESTED_AT, "_event_time"])
-        .select("order_id", "order_status", "last_event_at", INGESTED_AT,
-                elapsed_hours("last_event_at", INGESTED_AT).alias("lag_hours"))
-    )
+    """Append every late record as it is read. No state is kept, so none can be lost to
+    files that land out of order; readers drop exact copies."""
+    late = late_order_records(read_landing(spark, landing_dir, ORDERS, max_files_per_trigger))
     writer = late.writeStream.format("parquet").option("path", late_dir).outputMode("append")
     return _start(writer, checkpoint_dir, available_now)
 
 
+def read_late_arrivals(spark: SparkSession, late_dir: str) -> DataFrame:
+    """One row per distinct late record."""
+    return spark.read.parquet(late_dir).distinct().select(
+        "order_id", "order_status", "last_event_at", INGESTED_AT,
+        elapsed_hours("last_event_at", INGESTED_AT).alias("lag_hours"))
+
+
 # Current order state, kept in the state store; changed keys land per batch.
 
 def start_current_order_status(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -187,42 +185,35 @@ def hour_start(ts: str) -> F.Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def start_hourly_orders(spark: SparkSession, landing_dir: str, state_dir: str,
+def start_hourly_orders(spark: SparkSession, landing_dir: str, counted_dir: str,
                         checkpoint_dir: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Distinct orders per purchase hour, counting a record only if it landed at
-    most 48 hours after its hour closed.
-
-    The cutoff is applied per record, so the counts are exact whatever the
-    batch split. Because records land in time order, a watermark of the cutoff
-    (plus a margin for clock shifts) on the window start never drops a counted
-    record, and lets the state of closed hours be evicted; each hour's row is
-    final once the watermark passes it.
-    """
-    log = ChangeLog(spark, state_dir)
+    """Append the hour and order of every record that landed at most 48 hours after its
+    purchase hour closed. The rule looks at each record alone, so neither mistyped
+    purchase dates nor files that land out of order can make others drop out."""
     rows = (
         read_landing(spark, landing_dir, ORDERS, max_files_per_trigger)
         .where(F.col("order_id").isNotNull())
         .withColumn("_at", try_parse_wall_clock("order_purchase_timestamp"))
         .where(F.col("_at").isNotNull())
-        .withColumn("window_start", hour_start("_at"))
+        .select("order_id", hour_start("_at").alias("window_start"), INGESTED_AT)
     )
-    counted = rows.where(
-        F.col(INGESTED_AT)
-        <= F.col("window_start") + F.expr(f"INTERVAL {HOURLY_CUTOFF_HOURS + 1} HOURS"))
-    hourly = (
-        counted.withColumn("_event_time", F.col("window_start").cast("timestamp"))
-        .withWatermark("_event_time", f"{HOURLY_CUTOFF_HOURS + 3} hours")
-        .dropDuplicates(["_event_time", "window_start", "order_id"])
-        .groupBy("_event_time", "window_start")
-        .agg(count_rows().alias("orders"))
-        .drop("_event_time")
-    )
-
-    writer = hourly.writeStream.outputMode("update").foreachBatch(
-        _change_writer(log, ["window_start"], HOURLY_COLUMNS))
+    counted = rows.where(F.col(INGESTED_AT) <= _closes_at())
+    writer = counted.writeStream.format("parquet").option("path", counted_dir).outputMode("append")
     return _start(writer, checkpoint_dir, available_now)
 
 
-def read_hourly_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    return ChangeLog(spark, state_dir).current(["window_start"], HOURLY_COLUMNS)
+def _closes_at() -> F.Column:
+    return F.col("window_start") + F.expr(f"INTERVAL {HOURLY_CUTOFF_HOURS + 1} HOURS")
+
+
+def read_hourly_orders(spark: SparkSession, counted_dir: str, input_ended: bool = True) -> DataFrame:
+    """Distinct orders per purchase hour. While input goes on, only hours that closed 48
+    hours before the latest landing are published; a record read after that corrects
+    its hour."""
+    counted = spark.read.parquet(counted_dir)
+    if not input_ended:
+        latest = counted.agg(F.max(INGESTED_AT).alias("latest"))
+        counted = counted.join(F.broadcast(latest), _closes_at() <= F.col("latest"))  # one row
+    return counted.select("window_start", "order_id").distinct().groupBy("window_start").agg(
+        count_rows().alias("orders"))

@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime):
@@ -34,14 +34,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.9g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float = 1e-9) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float = 1e-12) -> None:
     a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_key)
     e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
@@ -49,12 +49,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (ra, re_)
+                assert math.isclose(x, y, rel_tol=rel_tol), (ra, re_)
             else:
                 assert x == y, (ra, re_)
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str, rel_tol: float = 1e-9) -> None:
+def assert_matches_sql(df: DataFrame, sql: str, folder: str, rel_tol: float = 1e-12) -> None:
     cols, expected = duckdb_rows(sql, folder)
     assert df.columns == cols, (df.columns, cols)
     assert_same_rows(spark_rows(df), expected, rel_tol)

@@ -192,7 +192,7 @@ def test_late_arrivals_stream(spark, sf001, scratch):
     land_in_batches(
         spark, os.path.join(sf001, "bronze_orders.parquet"), landing,
         lambda: [exports.start_late_arrivals(spark, landing, f"{scratch}/late", f"{scratch}/ckpt")])
-    got = spark_rows(spark.read.parquet(f"{scratch}/late"))
+    got = spark_rows(exports.read_late_arrivals(spark, f"{scratch}/late"))
     expected_sql = """
     SELECT order_id, order_status, last_event_at, ingested_at,
            (epoch(ingested_at) - epoch(last_event_at)) / 3600.0 AS lag_hours
