@@ -299,7 +299,7 @@ def encode_texts(model: PieceModel, memo: WordMemo, texts: pa.Array) -> tuple[np
 @lru_cache(maxsize=1)
 def worker_memo(content: bytes) -> tuple[PieceModel, WordMemo]:
     model = pickle.loads(content)
-    return model, WordMemo(model.encode_words)
+    return model, WordMemo(model.encode_words, size=200_000)
 
 
 def piece_codec(docs: DataFrame, model_file: str):

@@ -17,11 +17,12 @@ CHUNK_BYTES = 4 << 20
 
 class WordMemo:
     """Token ids by word. ``encode`` gets new words and returns the ids of each as
-    little-endian 32-bit integers. Words not seen again while ``MEMO_WORDS`` others
+    little-endian 32-bit integers. Words not seen again while ``size`` others
     were are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = MEMO_WORDS):
         self.encode = encode
+        self.size = size
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -36,7 +37,7 @@ class WordMemo:
         if new:
             for i, ids in zip(new, self.encode([words[i] for i in new])):
                 found[i] = ids
-        if len(self.recent) > MEMO_WORDS:
+        if len(self.recent) > self.size:
             self.recent, self.older = {}, self.recent
         self.recent.update((words[i], found[i]) for i in missing if len(words[i]) <= MEMO_CHARS)
         return found
