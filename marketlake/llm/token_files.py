@@ -51,7 +51,7 @@ def word_memo(tokenizer_file: str) -> WordMemo:
         data = np.array(encoded.ids, "<u4").tobytes()
         return [data[i:j] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
-    return WordMemo(encode)
+    return WordMemo(encode, size=600_000)
 
 
 def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
