@@ -30,22 +30,17 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame,
 
     Monetary counts each item row of each of the person's distinct orders once.
     """
-    purchases = person_purchases(orders, customers)
-    recency = purchases.groupBy("customer_unique_id").agg(
-        F.max("purchased_at").alias("last_purchase"),
-        F.count_distinct("order_id").alias("frequency"),
-    )
+    bought = person_purchases(orders, customers).groupBy("customer_unique_id", "order_id").agg(
+        F.max("purchased_at").alias("purchased_at"))
     order_value = items.groupBy("order_id").agg(exact_sum("price").alias("_price"))
-    monetary = (
-        purchases.select("customer_unique_id", "order_id").distinct()
-        .join(order_value, "order_id")
-        .groupBy("customer_unique_id")
-        .agg(rounded(F.sum("_price")).alias("monetary"))
+    per_person = bought.join(order_value, "order_id", "left").groupBy("customer_unique_id").agg(
+        F.max("purchased_at").alias("last_purchase"),
+        count_rows().alias("frequency"),
+        rounded(F.sum("_price")).alias("monetary"),
     )
-    as_of_col = wall_clock_literal(as_of)
-    return recency.join(monetary, "customer_unique_id", "left").select(
+    return per_person.select(
         "customer_unique_id", "last_purchase",
-        whole_days("last_purchase", as_of_col).alias("recency_days"),
+        whole_days("last_purchase", wall_clock_literal(as_of)).alias("recency_days"),
         "frequency", "monetary",
     )
 

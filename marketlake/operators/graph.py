@@ -8,9 +8,10 @@ chains. Labels only decrease and always name a seller of the same component, so
 the loop ends when no label changes and every node then carries the smallest
 seller id of its component.
 
-Each round is two joins and two grouped minimums over the edge list; the edge
-list and the labels are checkpointed to the session's checkpoint directory so
-lineage stays one round deep and a lost executor recomputes one round only.
+Each round is two joins and two grouped minimums over the edge list. Edges and
+labels are written to the shared folder, so a lost executor costs one step only, and
+so that both sides of every join are shuffled anew: a giant component gives most
+nodes one label, and adaptive execution can split that key only then.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
+from marketlake.sources.lake import stored
 
 
 def purchase_edges(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -44,28 +46,27 @@ def _min_label_of_neighbours(edges: DataFrame, labels: DataFrame, by: str, of: s
 
 def component_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Final (node, label) frames for persons and sellers."""
-    edges = edges.checkpoint()
-    seller_labels = edges.select(F.col("seller").alias("node")).distinct().withColumn(
-        "label", F.col("node")).checkpoint()
+    edges = stored(edges, "purchase-edges")
+    seller_labels = stored(edges.select(F.col("seller").alias("node")).distinct().withColumn(
+        "label", F.col("node")), "seller-labels")
     while True:
-        person_labels = _min_label_of_neighbours(edges, seller_labels, "person", "seller")
-        propagated = _min_label_of_neighbours(edges, person_labels, "seller", "person")
+        person_labels = stored(
+            _min_label_of_neighbours(edges, seller_labels, "person", "seller"), "person-labels")
+        propagated = stored(
+            _min_label_of_neighbours(edges, person_labels, "seller", "person"), "near-labels")
         hop = propagated.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = (
+        jumped = stored(
             propagated.join(hop, propagated["label"] == hop["_via"], "left")
-            .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"))
-            .checkpoint()
-        )
+            .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")),
+            "seller-labels")
         changed = (
             jumped.join(seller_labels.withColumnRenamed("label", "_old"), "node")
             .where(F.col("label") != F.col("_old"))
-            .limit(1).count()
         )
+        if changed.isEmpty():
+            # no label moved, so the person labels of this round are final too
+            return person_labels, jumped
         seller_labels = jumped
-        if changed == 0:
-            break
-    person_labels = _min_label_of_neighbours(edges, seller_labels, "person", "seller")
-    return person_labels, seller_labels
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.lit("seller").alias("node_type"), F.col("node").alias("node_id"),
         F.col("label").alias("component_id"),
     ))
-    sizes = nodes.groupBy("component_id").agg(count_rows().alias("component_size"))
+    sizes = stored(nodes.groupBy("component_id").agg(count_rows().alias("component_size")),
+                   "component-sizes")
     return nodes.join(sizes, "component_id").select(
         "node_type", "node_id", "component_id", "component_size")
 

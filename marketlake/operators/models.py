@@ -18,7 +18,7 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
@@ -28,6 +28,7 @@ from marketlake.functions.text import words
 from marketlake.operators.analytics import delivered_with_estimate
 from marketlake.operators.geography import zip_centroids
 from marketlake.operators.marts import order_delivery_days
+from marketlake.sources.lake import stored
 
 # Rows before this time train a model; the rest test it.
 TRAIN_BEFORE = datetime(2018, 5, 1, 0, 0, 0)
@@ -39,34 +40,38 @@ def _cutoff():
     return wall_clock_literal(TRAIN_BEFORE)
 
 
+def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
+    """Lines, sellers, price and freight of each order, and ``more`` aggregates."""
+    return lines.groupBy("order_id").agg(
+        count_rows().alias("lines"),
+        F.count_distinct("seller_id").alias("sellers"),
+        F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight"),
+        *more,
+    )
+
+
 def order_facts(items: DataFrame, products: DataFrame, sellers: DataFrame,
                 geolocation: DataFrame) -> DataFrame:
     """Facts of each order known at purchase: lines, sellers, price, freight,
-    weight and the seller's postcode centroid (smallest seller id's)."""
-    weights = products.groupBy("product_id").agg(F.max("product_weight_g").alias("_weight"))
-    seller_place = (
-        sellers.groupBy("seller_id").agg(
+    weight and the seller's postcode centroid (smallest seller id's).
+
+    Products and sellers are stored first, one row per id, so that adaptive execution
+    can split the lines of a popular product or a hot seller."""
+    weights = stored(
+        products.groupBy("product_id").agg(F.max("product_weight_g").alias("_weight")), "weights")
+    seller_place = stored(
+        sellers.groupBy(F.col("seller_id").alias("_first_seller")).agg(
             F.min("seller_state").alias("seller_state"),
-            F.min(zip_prefix("seller_zip_code_prefix")).alias("_sprefix"))
-    )
+            F.min(zip_prefix("seller_zip_code_prefix")).alias("_sprefix")), "seller-places")
     centroids = F.broadcast(zip_centroids(geolocation).select(
         F.col("zip_prefix").alias("_sprefix"), F.col("lat").alias("seller_lat"),
         F.col("lng").alias("seller_lng")))
-    per_order = (
-        items.join(weights, "product_id", "left")
-        .groupBy("order_id")
-        .agg(
-            count_rows().alias("lines"),
-            F.count_distinct("seller_id").alias("sellers"),
-            F.sum("price").alias("price"),
-            F.sum("freight_value").alias("freight"),
-            F.sum("_weight").alias("weight"),
-            F.min("seller_id").alias("_first_seller"),
-        )
-    )
+    per_order = order_totals(
+        items.join(weights, "product_id", "left"),
+        F.sum("_weight").alias("weight"), F.min("seller_id").alias("_first_seller"))
     return (
-        per_order.join(seller_place.withColumnRenamed("seller_id", "_first_seller"),
-                       "_first_seller", "left")
+        per_order.join(seller_place, "_first_seller", "left")
         .join(centroids, "_sprefix", "left")
         .drop("_first_seller", "_sprefix")
     )
@@ -118,22 +123,21 @@ def _fill(df: DataFrame, columns: list[str]) -> DataFrame:
         *[F.col(c).cast("double").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def review_examples(orders: DataFrame, reviews: DataFrame, items: DataFrame, products: DataFrame,
-                    customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Scored reviews of delivered orders with valid estimates, with order facts."""
+def review_examples(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Scored reviews of delivered orders with valid estimates, with order totals."""
     delivered = delivered_with_estimate(orders).select(
-        "order_id", "customer_id", "purchased_at", "delivered_at", "estimated_at", "delivery_days")
+        "order_id", "purchased_at", "delivered_at", "estimated_at", "delivery_days")
     scored = reviews.where(F.col("review_score").isNotNull()).select(
         "review_id", "order_id", "review_score")
-    rows = scored.join(delivered, "order_id")
-    features = _with_order_features(
-        rows, order_facts(items, products, sellers, geolocation), customer_places(customers, geolocation))
     features = (
-        features.withColumn("delay_days", whole_days("estimated_at", "delivered_at"))
+        scored.join(delivered, "order_id").join(order_totals(items), "order_id", "left")
+        .withColumn("estimated_days", whole_days("purchased_at", "estimated_at"))
+        .withColumn("delay_days", whole_days("estimated_at", "delivered_at"))
         .withColumn("late", (F.col("delay_days") > 0).cast("double"))
         .withColumn("label", (F.col("review_score") >= 4).cast("double"))
+        .select("review_id", "order_id", "purchased_at", "label", *REVIEW_FEATURES)
     )
-    return _fill(features, NUMERIC_ORDER_FEATURES + ["delay_days", "delivery_days"])
+    return _fill(features, REVIEW_FEATURES)
 
 
 # Delivery against its promise drives review scores; basket size and value add a little.
@@ -151,12 +155,11 @@ def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
         train.unpersist()
 
 
-def review_score_model(orders: DataFrame, reviews: DataFrame, items: DataFrame, products: DataFrame,
-                       customers: DataFrame, sellers: DataFrame, geolocation: DataFrame,
+def review_score_model(orders: DataFrame, reviews: DataFrame, items: DataFrame,
                        model_path: str | None = None) -> DataFrame:
     """Probability that a delivered order's review is positive (score 4 or 5),
-    from order, item, product, customer and seller facts; never review columns."""
-    examples = review_examples(orders, reviews, items, products, customers, sellers, geolocation)
+    from facts of the order and its lines; never review columns."""
+    examples = review_examples(orders, reviews, items)
     train = examples.where(F.col("purchased_at") < _cutoff())
     test = examples.where(F.col("purchased_at") >= _cutoff())
     pipeline = Pipeline(stages=[

@@ -71,6 +71,7 @@ class BronzeSource:
     root: str
     fmt: str = "parquet"
     file_names: dict[str, str] = field(default_factory=dict)
+    multi_line: bool = False  # CSV fields of any table, not only reviews, may hold line breaks
 
     def path(self, spec: TableSpec) -> str:
         root = self.root.rstrip("/")
@@ -85,7 +86,8 @@ class BronzeSource:
         if self.fmt == "parquet":
             return self.spark.read.parquet(self.path(spec))
         if self.fmt == "csv":
-            return read_csv_by_header(self.spark, self.path(spec), spec.column_names, spec.bronze_table, spec.multi_line)
+            return read_csv_by_header(self.spark, self.path(spec), spec.column_names, spec.bronze_table,
+                                      self.multi_line or spec.multi_line)
         raise ValueError(f"unknown bronze format {self.fmt}")
 
     def read(self, spec: TableSpec, with_ingested_at: bool = False) -> DataFrame:

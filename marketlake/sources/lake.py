@@ -9,6 +9,7 @@ Parquet (Snappy) and is replaced whole on each write.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,20 @@ def default_lake(spark: SparkSession, bronze_root: str, database: str | None = N
     return Lake(root, database or f"marketlake_{hashlib.sha1(root.encode()).hexdigest()[:12]}")
 
 
+def work_path(spark: SparkSession, name: str) -> str:
+    """A new folder for intermediate data in the cluster's shared folder."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df to the shared folder and read it back: later steps neither repeat its
+    work nor depend on executors that ran it. Its rows also lose their partitioning, so
+    a join shuffles them anew and adaptive execution can split a hot key."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the folder's contents with df as Parquet. Leftovers of an earlier,
     interrupted write are removed by the overwrite."""

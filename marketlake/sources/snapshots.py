@@ -3,8 +3,7 @@
 A snapshot is written to ``<root>/data/v=<n>`` and becomes visible only when its
 commit marker ``<root>/commits/v=<n>`` exists, so a reader never sees a half
 written version and a writer that stops part-way leaves the previous version
-current. Merges read one version and write the next, never reading and
-overwriting the same folder.
+current. Merged tables are kept as a log of changed rows on top of a snapshot.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.sources.lake import stored
+
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -50,23 +51,6 @@ class SnapshotTable:
         marker = self.spark.createDataFrame([(version,)], "version long")
         marker.coalesce(1).write.mode("overwrite").json(self._commit(version))
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame],
-              version: int | None = None) -> int:
-        """Write version `version` (default: latest + 1) as combine(previous ∪ updates).
-
-        Given an explicit version, the previous one is the newest below it, so
-        repeating a merge with the same version and updates gives the same table.
-        """
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
-        previous = self.latest_version(below=version)
-        rows = updates
-        if previous is not None:
-            rows = self.read(previous).select(*updates.columns).unionByName(updates)
-        self.commit(combine(rows), version)
-        return version
-
 
 class ChangeLog:
     """A keyed table kept as the changed rows of each micro-batch.
@@ -93,6 +77,33 @@ class ChangeLog:
     def _changes(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/changes")
 
+    def last_batch(self) -> int | None:
+        """Number of the newest batch, or None for a table never written."""
+        try:
+            return self._changes().agg(F.max("batch_id")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame],
+              keys: list[str], compact_every: int = 50) -> int | None:
+        """Bring the table to combine(table and updates) by writing only the rows which
+        that changes. Returns the new batch's number, or None if nothing changed."""
+        columns = updates.columns
+        last = self.last_batch()
+        if last is None:
+            self.write(combine(updates).select(*columns), 1)
+            return 1
+        now = self.current(keys, columns)
+        changed = stored(combine(now.unionByName(updates)).select(*columns).subtract(now), "changes")
+        if changed.isEmpty():
+            return None
+        self.write(changed, last + 1)
+        if (last + 1) % compact_every == 0:
+            self.compact(keys, columns, last + 1)
+        return last + 1
+
     def _latest_rows(self, keys: list[str], columns: list[str],
                      through: int | None = None) -> DataFrame:
         """Per key, the newest row with its batch_id, from the base and the newer

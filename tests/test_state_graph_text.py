@@ -15,7 +15,7 @@ from marketlake.operators import analytics_sql, cleaning_sql
 from marketlake.operators.customers import CURRENT_STATE_COLUMNS, current_order_status
 from marketlake.operators.graph import connected_components
 from marketlake.operators.text import review_word_frequency
-from marketlake.sources.snapshots import SnapshotTable
+from marketlake.sources.snapshots import ChangeLog
 from marketlake.streaming import exports
 from tests.helpers import assert_matches_sql, assert_same_rows, duckdb_rows, spark_rows
 
@@ -81,16 +81,16 @@ def test_stream_seller_revenue_counts_each_clean_line_once(spark, sf001, scratch
 
 
 def test_current_status_merge_is_idempotent(spark, sf001, scratch):
-    table = SnapshotTable(spark, scratch)
+    log = ChangeLog(spark, scratch)
     rows = spark.read.parquet(os.path.join(sf001, "bronze_orders.parquet"))
     older_half = rows.where(F.col("ingested_at") < F.lit("2017-06-01").cast("timestamp_ntz"))
-    table.merge(rows, current_order_status)
-    first = spark_rows(table.read())
-    table.merge(older_half, current_order_status)
-    table.merge(rows, current_order_status)
-    assert table.latest_version() == 3
-    assert_same_rows(spark_rows(table.read()), first)
-    assert_matches_sql(table.read().select(*CURRENT_STATE_COLUMNS),
+    assert log.merge(older_half, current_order_status, ["order_id"]) == 1
+    assert log.merge(rows, current_order_status, ["order_id"]) == 2
+    # neither the same rows again nor older ones write anything
+    assert log.merge(rows, current_order_status, ["order_id"]) is None
+    assert log.merge(older_half, current_order_status, ["order_id"]) is None
+    assert log.last_batch() == 2
+    assert_matches_sql(log.current(["order_id"], CURRENT_STATE_COLUMNS),
                        analytics_sql.CURRENT_ORDER_STATUS_SQL, sf001)
 
 
