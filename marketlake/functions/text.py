@@ -28,6 +28,17 @@ def nfc(c: Column | str) -> Column:
     return _nfc(as_col(c))
 
 
+@pandas_udf(StringType())
+def _nfd(texts: pd.Series) -> pd.Series:
+    return texts.str.normalize("NFD")
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name without accents, case and surplus white space; NULL if nothing is left."""
+    plain = F.lower(F.regexp_replace(_nfd(as_col(c)), r"\p{M}+", ""))
+    return F.nullif(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")), F.lit(""))
+
+
 def normalized_text(c: Column | str) -> Column:
     """NFC, then full Unicode lower-casing: case and composition stop mattering."""
     return F.lower(nfc(c))

@@ -9,18 +9,20 @@ report read back from what they stored.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import (
-    analytics, approx, customers, geography, graph, marts, models, quality, serving, text,
+    analytics, approx, customers, geography, graph, marts, models, order_state, quality, serving, text,
 )
-from marketlake.operators.cleaning_sql import silver_ctes
-from marketlake.plans import refresh
+from marketlake.plans import landings, refresh, retention
 from marketlake.sources.bronze import BronzeSource
-from marketlake.sources.catalog import lake_sql
-from marketlake.sources.lake import Lake, default_lake
+from marketlake.sources.catalog import ensure_database, lake_sql, register_table
+from marketlake.sources.lake import Lake, default_lake, work_path, write_table
 from marketlake.sources.silver import SilverTables
-from marketlake.sources.snapshots import SnapshotTable
+from marketlake.sources.snapshots import ChangeLog
 from marketlake.specs import ORDERS
 
 
@@ -181,17 +183,6 @@ GROUP BY c.customer_state
 """
 
 
-# The same figures as reference SQL over the raw tables, for tests.
-STATE_REVENUE_REFERENCE_SQL = silver_ctes("orders", "order_items", "customers") + """
-SELECT c.customer_state, COUNT(*) AS order_lines,
-       CAST(ROUND(SUM(CAST(i.price AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
-FROM orders o
-JOIN order_items i ON o.order_id = i.order_id
-JOIN customers c ON o.customer_id = c.customer_id
-WHERE o.order_status = 'delivered'
-GROUP BY c.customer_state
-"""
-
 
 def run_lake_sql_query(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Refresh silver and the catalog, then run SQL text with the lake as default database."""
@@ -406,10 +397,13 @@ def run_review_word_frequency(spark: SparkSession, bronze_dir: str) -> DataFrame
 
 def run_current_order_status(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Merge the orders export into the lake's current-state table and return it."""
-    table = SnapshotTable(spark, _lake(spark, bronze_dir).path("state", "current_order_status"))
-    rows = BronzeSource(spark, bronze_dir).read(ORDERS, with_ingested_at=True)
-    table.merge(rows, customers.current_order_status)
-    return table.read().select(*customers.CURRENT_STATE_COLUMNS)
+    log = ChangeLog(spark, _lake(spark, bronze_dir).path("state", "current_order_status"))
+    log.merge(_landed_orders(spark, bronze_dir), customers.current_order_status, ["order_id"])
+    return log.current(["order_id"], customers.CURRENT_STATE_COLUMNS)
+
+
+def _landed_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return BronzeSource(spark, bronze_dir).read(ORDERS, with_ingested_at=True)
 
 
 # Learned models: fit on earlier rows, score later ones, store the fitted pipeline.
@@ -421,8 +415,8 @@ def _model_path(spark: SparkSession, bronze_dir: str, name: str) -> str:
 def run_review_score_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
     return models.review_score_model(
-        s.orders, s.order_reviews, s.order_items, s.products, s.customers, s.sellers,
-        s.geolocation, _model_path(spark, bronze_dir, "review_score_model"))
+        s.orders, s.order_reviews, s.order_items,
+        _model_path(spark, bronze_dir, "review_score_model"))
 
 
 def run_delivery_days_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -465,3 +459,70 @@ def run_freight_per_kg_by_lane(spark: SparkSession, bronze_dir: str) -> DataFram
     s = silver_from_bronze(spark, bronze_dir)
     return analytics.freight_per_kg_by_lane(
         s.orders, s.order_items, s.products, s.customers, s.sellers)
+
+
+# Orders over time, and tables and results kept in the lake.
+
+def run_order_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return order_state.order_history(_landed_orders(spark, bronze_dir))
+
+
+def run_open_orders_by_day(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return order_state.open_orders_by_day(_landed_orders(spark, bronze_dir))
+
+
+def run_order_line_facts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Build the wide order-line table as a gold table and return its stored rows."""
+    lake = _lake(spark, bronze_dir)
+    s = silver_from_bronze(spark, bronze_dir)
+    facts = order_state.order_line_facts(
+        _landed_orders(spark, bronze_dir), s.order_items, s.customers, s.sellers, s.products, s.category_translation)
+    ensure_database(spark, lake)
+    write_table(facts, lake.gold("order_line_facts"))
+    register_table(spark, lake, "order_line_facts", lake.gold("order_line_facts"))
+    return spark.table(lake.qualified("order_line_facts"))
+
+
+def run_conformed_addresses(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return geography.conformed_addresses(s.customers, s.sellers, s.geolocation)
+
+
+def run_review_topic_by_score(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return text.review_topic_by_score(silver_from_bronze(spark, bronze_dir).order_reviews)
+
+
+def run_revenue_forecast(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return analytics.revenue_forecast(run_monthly_revenue(spark, bronze_dir))
+
+
+# Categories of the stored gold table that lack an English name, as SQL text over the lake.
+UNTRANSLATED_CATEGORIES_LAKE_SQL = """
+SELECT r.* FROM revenue_by_category r
+LEFT ANTI JOIN (SELECT product_category_name FROM product_category_translation
+                WHERE product_category_name_english IS NOT NULL) t
+ON r.product_category_name = t.product_category_name
+"""
+
+
+def run_saved_sql_result(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Save the result of SQL text over the refreshed lake and return it as read back."""
+    lake = _lake(spark, bronze_dir)
+    refresh.write_silver(BronzeSource(spark, bronze_dir), lake)
+    refresh.build_gold_tables(spark, lake)
+    return lake_sql(spark, lake, UNTRANSLATED_CATEGORIES_LAKE_SQL, output="untranslated_categories")
+
+
+def run_incremental_silver_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return landings.refresh_by_landing_month(BronzeSource(spark, bronze_dir), _lake(spark, bronze_dir))
+
+
+# Persons without an order since then are erased.
+ACTIVE_SINCE = datetime(2017, 1, 1)
+
+
+def run_erase_inactive_persons(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load a lake of its own from the exports and erase inactive persons from it."""
+    lake = Lake(work_path(spark, "retention-lake"), f"marketlake_retention_{uuid.uuid4().hex[:12]}")
+    refresh.write_silver(BronzeSource(spark, bronze_dir), lake)
+    return retention.erase_inactive_persons(spark, lake, ACTIVE_SINCE)

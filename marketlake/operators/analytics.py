@@ -596,3 +596,23 @@ def freight_per_kg_by_lane(orders: DataFrame, items: DataFrame, products: DataFr
         rounded(F.col("_grams") / 1000, 3).alias("weight_kg"),
         (mean(F.col("_freight"), F.col("_grams")) * 1000).alias("freight_per_kg"),
     )
+
+
+def revenue_forecast(monthly: DataFrame, ahead: int = 6, history: int = 12) -> DataFrame:
+    """Expected revenue of the coming months: the straight line through the latest
+    ``history`` months, carried on and never below zero.
+
+    Months with under a tenth of the busiest month's orders are left out: they are
+    starting up, not yet complete or mistyped."""
+    busiest = monthly.select(F.max("total_orders")).scalar()
+    known = monthly.where(F.col("total_orders") * 10 >= busiest).select(
+        month_index("year_month").alias("at"), "total_revenue").where(F.col("at").isNotNull())
+    line = known.orderBy(F.desc("at")).limit(history).agg(
+        F.max("at").alias("last"),
+        F.regr_slope("total_revenue", "at").alias("slope"), F.regr_intercept("total_revenue", "at").alias("start"))
+    coming = line.where(F.col("last").isNotNull()).withColumn(
+        "at", F.explode(F.sequence(F.col("last") + 1, F.col("last") + ahead)))
+    expected = F.greatest(F.lit(0.0), F.col("start") + F.col("slope") * F.col("at"))
+    return coming.select(
+        F.format_string("%04d-%02d", F.floor(F.col("at") / 12), F.col("at") % 12 + 1).alias("year_month"),
+        F.round(expected, 2).alias("expected_revenue"))

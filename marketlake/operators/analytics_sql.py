@@ -405,3 +405,32 @@ WHERE o.order_status = 'delivered' AND i.freight_value IS NOT NULL
   AND p.product_weight_g > 0
 GROUP BY 1, 2
 """
+
+REVIEW_TOPIC_BY_SCORE_SQL = silver_ctes("order_reviews") + r"""
+, r AS (SELECT review_score <= 2 AS low,
+               list_distinct(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '[\p{L}\p{M}]+')) AS words
+        FROM order_reviews WHERE review_comment_message IS NOT NULL AND review_score IN (1, 2, 4, 5)),
+n AS (SELECT count(*) FILTER (low) AS l, count(*) FILTER (NOT low) AS h FROM r),
+w AS (SELECT word, count(*) FILTER (low) AS low_reviews, count(*) FILTER (NOT low) AS high_reviews
+      FROM (SELECT low, unnest(words) AS word FROM r) AS u GROUP BY word)
+SELECT word, low_reviews, high_reviews,
+       ((low_reviews + 0.5::DOUBLE) / (l + 1)) / ((high_reviews + 0.5::DOUBLE) / (h + 1)) AS weight
+FROM w, n
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = silver_ctes("product_category_translation") + f"""
+SELECT * FROM ({REVENUE_BY_CATEGORY_SQL}) AS r
+WHERE NOT EXISTS (SELECT 1 FROM product_category_translation t
+                  WHERE t.product_category_name = r.product_category_name
+                    AND t.product_category_name_english IS NOT NULL)
+"""
+
+STATE_REVENUE_REFERENCE_SQL = silver_ctes("orders", "order_items", "customers") + """
+SELECT c.customer_state, COUNT(*) AS order_lines,
+       CAST(ROUND(SUM(CAST(i.price AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+FROM orders o
+JOIN order_items i ON o.order_id = i.order_id
+JOIN customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+GROUP BY c.customer_state
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
@@ -59,9 +59,13 @@ def key_conflict_report(silver: SilverTables) -> DataFrame:
 
 def column_cells(df: DataFrame, table_name: str) -> DataFrame:
     """Every cell of a table as (table_name, column_name, value as text)."""
+    def text(c: str, kind: str) -> Column:
+        value = F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if kind == "double" else F.col(c)
+        return value.cast("string")  # 0 and -0 are one number
+
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in df.columns
+        F.struct(F.lit(c).alias("column_name"), text(c, kind).alias("value"))
+        for c, kind in df.dtypes
     ])
     return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
 

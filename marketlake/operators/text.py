@@ -32,3 +32,22 @@ def review_word_frequency(reviews: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(count_rows().alias("occurrences"), F.count_if("first").alias("reviews"))
     )
+
+
+def review_topic_by_score(reviews: DataFrame) -> DataFrame:
+    """Words of low-score (1, 2) against high-score (4, 5) reviews.
+
+    ``weight`` compares the shares of low and high reviews that hold the word, each
+    count raised by a half: above 1 it is typical of low scores."""
+    low = F.col("review_score").isin(1, 2)
+    scored = reviews.where(
+        F.col("review_comment_message").isNotNull() & (low | F.col("review_score").isin(4, 5))
+    ).select("review_comment_message", low.alias("low"))
+    counts = (
+        scored.select("low", F.explode(F.array_distinct(words("review_comment_message"))).alias("word"))
+        .groupBy("word").agg(F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("high_reviews"))
+    )
+    all_low = scored.select(F.count_if("low")).scalar()
+    all_high = scored.select(F.count_if(~F.col("low"))).scalar()
+    weight = ((F.col("low_reviews") + 0.5) / (all_low + 1)) / ((F.col("high_reviews") + 0.5) / (all_high + 1))
+    return counts.select("word", "low_reviews", "high_reviews", weight.alias("weight"))

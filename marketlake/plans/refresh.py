@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
-from marketlake.operators import marts
-from marketlake.operators.cleaning import clean, rejected_rows
-from marketlake.operators.quality import union_all
+from marketlake.operators import marts, serving
+from marketlake.operators.cleaning import REJECTED_SCHEMA, clean, rejected_rows
+from marketlake.operators.quality import column_profile, union_all
 from marketlake.sources.bronze import BronzeSource
-from marketlake.sources.catalog import current_database, ensure_database, register_silver, register_table
+from marketlake.sources.catalog import ensure_database, register_silver, register_table
 from marketlake.sources.lake import Lake, write_table
 from marketlake.sources.silver import SilverTables
 from marketlake.specs import ALL_SPECS, SPECS
@@ -43,13 +43,11 @@ def run_concurrently(tasks: list[Callable[[], None]], parallelism: int = STAGE_P
         f.result()
 
 
-def _count_report(spark: SparkSession, paths: list[tuple[str, str]], count_name: str) -> DataFrame:
-    frames = [
-        spark.read.parquet(path).agg(count_rows().alias(count_name))
-        .select(F.lit(name).alias("table_name"), count_name)
-        for name, path in paths
-    ]
-    return union_all(frames)
+def _count_report(frames: dict[str, DataFrame], count_name: str) -> DataFrame:
+    return union_all([
+        df.agg(count_rows().alias(count_name)).select(F.lit(name).alias("table_name"), count_name)
+        for name, df in frames.items()
+    ])
 
 
 def clean_table(spark: SparkSession, source: BronzeSource, lake: Lake, name: str) -> DataFrame:
@@ -59,6 +57,25 @@ def clean_table(spark: SparkSession, source: BronzeSource, lake: Lake, name: str
     return spark.read.schema(spec.schema()).parquet(lake.silver(name))
 
 
+def _quarantine_writes(raw: dict[str, DataFrame], lake: Lake) -> list[Callable[[], None]]:
+    return [
+        (lambda spec=spec: write_table(rejected_rows(raw[spec.name], spec), lake.quarantine(spec.name)))
+        for spec in ALL_SPECS if spec.required
+    ]
+
+
+def write_silver(source: BronzeSource, lake: Lake, register: bool = True) -> None:
+    """Replace the nine silver tables and the quarantined rows in one concurrent stage.
+    All exports are opened first: one that lacks a column leaves silver as it was."""
+    raw = {spec.name: source.read(spec) for spec in ALL_SPECS}
+    run_concurrently([
+        (lambda spec=spec: write_table(clean(raw[spec.name], spec), lake.silver(spec.name)))
+        for spec in ALL_SPECS
+    ] + _quarantine_writes(raw, lake))
+    if register:
+        register_silver_tables(source.spark, lake)
+
+
 def refresh_silver(spark: SparkSession, source: BronzeSource, lake: Lake,
                    register: bool = True) -> DataFrame:
     """Run all nine cleaning jobs as one full refresh.
@@ -67,23 +84,28 @@ def refresh_silver(spark: SparkSession, source: BronzeSource, lake: Lake,
     missing required columns, registers the silver tables, and reports per
     table the raw rows read and the rows stored.
     """
-    run_concurrently([
-        (lambda spec=spec: write_table(clean(source.read(spec), spec), lake.silver(spec.name)))
-        for spec in ALL_SPECS
-    ])
-    write_quarantine(spark, source, lake)
-    if register:
-        register_silver_tables(spark, lake)
-    frames = [
+    write_silver(source, lake, register)
+    silver = SilverTables.from_lake(spark, lake)
+    return union_all([
         source.read(spec).agg(count_rows().alias("input_rows"))
         .select(
             F.lit(spec.name).alias("table_name"), "input_rows",
-            spark.read.parquet(lake.silver(spec.name)).select(count_rows()).scalar()
-            .alias("output_rows"),
+            silver.table(spec.name).select(count_rows()).scalar().alias("output_rows"),
         )
         for spec in ALL_SPECS
-    ]
-    return union_all(frames)
+    ])
+
+
+def load_exports(spark: SparkSession, source: BronzeSource, lake: Lake) -> DataFrame:
+    """Refresh silver and report how each of its columns is filled, empty tables included."""
+    write_silver(source, lake)
+    silver = SilverTables.from_lake(spark, lake)
+    profile = union_all([column_profile(silver.table(s.name), s.name) for s in ALL_SPECS])
+    names = [(s.name, c) for s in ALL_SPECS for c in s.column_names]
+    columns = spark.createDataFrame(names, "table_name string, column_name string")
+    return columns.join(profile, ["table_name", "column_name"], "left").na.fill(0).select(
+        "table_name", "column_name", F.col("rows").alias("row_count"),
+        (F.col("rows") - F.col("nulls")).alias("filled"), "distinct_values")
 
 
 def write_quarantine(spark: SparkSession, source: BronzeSource, lake: Lake) -> DataFrame:
@@ -91,12 +113,8 @@ def write_quarantine(spark: SparkSession, source: BronzeSource, lake: Lake) -> D
     silver, one folder per table; silver plus quarantine covers every distinct
     raw row. Returns the stored rejected rows."""
     specs = [s for s in ALL_SPECS if s.required]
-    run_concurrently([
-        (lambda spec=spec: write_table(rejected_rows(source.read(spec), spec),
-                                       lake.quarantine(spec.name)))
-        for spec in specs
-    ])
-    return union_all([spark.read.parquet(lake.quarantine(s.name)) for s in specs])
+    run_concurrently(_quarantine_writes({s.name: source.read(s) for s in specs}, lake))
+    return union_all([spark.read.schema(REJECTED_SCHEMA).parquet(lake.quarantine(s.name)) for s in specs])
 
 
 def register_silver_tables(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -136,43 +154,39 @@ def build_gold_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     ])
     for name in marts.GOLD_TABLES:
         register_table(spark, lake, name, lake.gold(name))
-    return _count_report(spark, [(n, lake.gold(n)) for n in marts.GOLD_TABLES], "row_count")
-
-
-# The dashboard's eight queries, run with the lake database as default. The KPIs
-# read silver and the charts read the stored gold tables.
-DASHBOARD_QUERIES = {
-    "total_orders": "SELECT COUNT(order_id) AS total_orders FROM orders",
-    "total_revenue": (
-        "SELECT CAST(ROUND(SUM(CAST(price AS DECIMAL(24,6))), 2) AS DOUBLE) AS total_revenue "
-        "FROM order_items"
-    ),
-    "total_customers": "SELECT COUNT(DISTINCT customer_id) AS total_customers FROM customers",
-    "total_sellers": "SELECT COUNT(DISTINCT seller_id) AS total_sellers FROM sellers",
-    "monthly_revenue_trend": "SELECT * FROM monthly_revenue ORDER BY year_month ASC NULLS LAST",
-    "top_categories": (
-        "SELECT * FROM revenue_by_category ORDER BY total_revenue DESC NULLS LAST, "
-        "product_category_name ASC NULLS LAST LIMIT 10"
-    ),
-    "payment_methods": "SELECT * FROM payment_method_breakdown",
-    "delivery_time_ranking": (
-        "SELECT * FROM avg_delivery_time_by_state ORDER BY avg_delivery_days ASC NULLS LAST, "
-        "customer_state ASC NULLS LAST"
-    ),
-}
+    return _count_report(gold_tables(spark, lake), "row_count")
+
+
+def gold_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    return {name: spark.table(lake.qualified(name)) for name in marts.GOLD_TABLES}
+
+
+def dashboard_datasets(silver: SilverTables, gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dashboard's eight datasets: figures from silver, charts from gold."""
+    return {
+        "total_orders": serving.kpi_total_orders(silver.orders),
+        "total_revenue": serving.kpi_total_revenue(silver.order_items),
+        "total_customers": serving.kpi_total_customers(silver.customers),
+        "total_sellers": serving.kpi_total_sellers(silver.sellers),
+        "monthly_revenue_trend": serving.monthly_revenue_trend(gold["monthly_revenue"]),
+        "top_categories": serving.top_categories(gold["revenue_by_category"]),
+        "payment_methods": serving.payment_methods(gold["payment_method_breakdown"]),
+        "delivery_time_ranking": serving.delivery_time_ranking(gold["avg_delivery_time_by_state"]),
+    }
 
 
 def export_dashboard_datasets(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Run the eight dashboard queries and save each result under output/<name>."""
-    with current_database(spark, lake.database):
-        frames = {name: spark.sql(query) for name, query in DASHBOARD_QUERIES.items()}
+    """Save each dashboard dataset under output/<name>."""
+    frames = dashboard_datasets(SilverTables.from_lake(spark, lake), gold_tables(spark, lake))
     run_concurrently([
         (lambda df=df, name=name: write_table(df, lake.output(name)))
         for name, df in frames.items()
     ])
-    return _count_report(
-        spark, [(n, lake.output(n)) for n in DASHBOARD_QUERIES], "row_count"
-    ).withColumnRenamed("table_name", "dataset_name")
+    return _count_report(_outputs(spark, lake), "row_count").withColumnRenamed("table_name", "dataset_name")
+
+
+def _outputs(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(lake.output(name)) for name in serving.KPI_NAMES + serving.CHART_NAMES}
 
 
 def refresh_lake(spark: SparkSession, source: BronzeSource, lake: Lake) -> DataFrame:
@@ -182,16 +196,16 @@ def refresh_lake(spark: SparkSession, source: BronzeSource, lake: Lake) -> DataF
     Restarting after a stop is the same call: every stage replaces its tables
     whole, in order, so the end state equals that of an uninterrupted run.
     """
-    refresh_silver(spark, source, lake, register=True)
+    write_silver(source, lake)
     build_gold_tables(spark, lake)
     export_dashboard_datasets(spark, lake)
-    layers = [
-        ("silver", [(s.name, lake.silver(s.name)) for s in ALL_SPECS]),
-        ("gold", [(n, lake.gold(n)) for n in marts.GOLD_TABLES]),
-        ("output", [(n, lake.output(n)) for n in DASHBOARD_QUERIES]),
-    ]
+    silver = SilverTables.from_lake(spark, lake)
+    layers = {
+        "silver": {s.name: silver.table(s.name) for s in ALL_SPECS},
+        "gold": gold_tables(spark, lake),
+        "output": _outputs(spark, lake),
+    }
     return union_all([
-        _count_report(spark, paths, "row_count").select(
-            F.lit(layer).alias("layer"), "table_name", "row_count")
-        for layer, paths in layers
+        _count_report(frames, "row_count").select(F.lit(layer).alias("layer"), "table_name", "row_count")
+        for layer, frames in layers.items()
     ])

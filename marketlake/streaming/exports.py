@@ -30,13 +30,17 @@ from marketlake.operators.cleaning import has_required
 from marketlake.operators.customers import CURRENT_STATE_COLUMNS, current_order_status
 from marketlake.sources.bronze import INGESTED_AT
 from marketlake.sources.snapshots import ChangeLog
-from marketlake.specs import ORDER_ITEMS, ORDERS, TableSpec
+from marketlake.specs import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, TableSpec
 
 # How long after its purchase hour closes an order record still counts.
 HOURLY_CUTOFF_HOURS = 48
 # Records landing more than this many days after the order's last event are late.
 LATE_AFTER_DAYS = 7
 
+# An order is unpaid if no payment record lands within this many days after it.
+PAID_WITHIN_DAYS = 7
+
+UNPAID_COLUMNS = ["order_id", "first_seen_at", "first_paid_at"]
 SELLER_REVENUE_COLUMNS = ["seller_id", "order_lines", "revenue_exact"]
 
 
@@ -149,6 +153,34 @@ def read_current_order_status(spark: SparkSession, state_dir: str) -> DataFrame:
     return ChangeLog(spark, state_dir).current(["order_id"], CURRENT_STATE_COLUMNS)
 
 
+# Orders without a payment in time.
+
+def start_unpaid_orders(spark: SparkSession, orders_dir: str, payments_dir: str, state_dir: str,
+                        checkpoint_dir: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep when each order and its first payment landed, whichever comes first. Both are
+    minimums, so neither reading order nor repeated rows matter."""
+    def landed(path, spec, name, other):
+        rows = read_landing(spark, path, spec, max_files_per_trigger)
+        return rows.where(F.col("order_id").isNotNull()).select(
+            "order_id", F.col(INGESTED_AT).alias(name), F.lit(None).cast("timestamp_ntz").alias(other))
+
+    both = landed(orders_dir, ORDERS, "first_seen_at", "first_paid_at").unionByName(
+        landed(payments_dir, ORDER_PAYMENTS, "first_paid_at", "first_seen_at"))
+    first = both.groupBy("order_id").agg(
+        F.min("first_seen_at").alias("first_seen_at"), F.min("first_paid_at").alias("first_paid_at"))
+    writer = first.writeStream.outputMode("update").foreachBatch(
+        _change_writer(ChangeLog(spark, state_dir), ["order_id"], UNPAID_COLUMNS))
+    return _start(writer, checkpoint_dir, available_now)
+
+
+def read_unpaid_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Orders without a payment, or with the first one later than seven days after them."""
+    first = ChangeLog(spark, state_dir).current(["order_id"], UNPAID_COLUMNS)
+    in_time = F.col("first_paid_at") <= F.col("first_seen_at") + F.expr(f"INTERVAL {PAID_WITHIN_DAYS} DAYS")
+    return first.where(F.col("first_seen_at").isNotNull() & ~F.coalesce(in_time, F.lit(False)))
+
+
 # Per-seller running revenue.
 
 def start_seller_running_revenue(spark: SparkSession, landing_dir: str, state_dir: str,

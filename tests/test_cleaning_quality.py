@@ -10,7 +10,7 @@ import pytest
 from marketlake import jobs
 from marketlake.functions.casts import lenient_double, lenient_int
 from marketlake.operators.cleaning import clean
-from marketlake.operators import cleaning_sql, quality_sql
+from marketlake.operators import analytics_sql, cleaning_sql, quality_sql
 from marketlake.plans import refresh
 from marketlake.sources.bronze import BronzeSource
 from marketlake.sources.lake import Lake
@@ -46,7 +46,7 @@ REPORT_CASES = [
     (jobs.run_export_dashboard_datasets, quality_sql.EXPORT_DASHBOARD_DATASETS_SQL),
     (jobs.run_refresh_lake_end_to_end, quality_sql.REFRESH_LAKE_END_TO_END_SQL),
     (jobs.run_register_silver_tables, quality_sql.REGISTER_SILVER_TABLES_SQL),
-    (jobs.run_lake_sql_query, jobs.STATE_REVENUE_REFERENCE_SQL),
+    (jobs.run_lake_sql_query, analytics_sql.STATE_REVENUE_REFERENCE_SQL),
 ]
 
 
