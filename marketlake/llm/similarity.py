@@ -50,9 +50,20 @@ def set_id(shingles: np.ndarray) -> int:
     return int((mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)).astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of some bits, whether an odd number of shingles falls on it. Sketches of
+    two sets differ in no more bits than the sets differ in shingles. Their size is a
+    power of two, about half the set's, so a larger one can be folded onto a smaller."""
+    bits = 1 << max(8, len(shingles).bit_length() - 1)
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """Per document: ``id``, ``row``, number of shingles and ``node``, the same for
-    equal sets. Also how many documents hold the shingles of each counter."""
+    """Per document: ``id``, ``row``, number of shingles, ``node``, the same for equal
+    sets, and ``sketch``. Also how many documents hold the shingles of each counter."""
+    columns = "id long, row long, n long, node long, sketch array<long>, range int, counts binary"
+    names = ["id", "row", "n", "node", "sketch", "range", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int32)
@@ -62,17 +73,17 @@ def describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
                 sets = []
                 for shingles in shingle_sets(part["text"], size):
                     np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
-                    sets.append((len(shingles), set_id(shingles) if len(shingles) else None))
-                n, node = zip(*sets)
+                    sets.append((len(shingles), set_id(shingles), sketch(shingles)) if len(shingles) else (0, None, None))
+                n, node, sketches = zip(*sets)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["row"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())],
-                    ["id", "row", "n", "node", "range", "counts"],
+                    [part["id"], part["row"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())],
+                    names,
                 )
         ranges = [c.tobytes() for c in counts.reshape(-1, COUNTERS_PER_ROW)] if counts.any() else []
         none = pa.nulls(len(ranges), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, none, pa.array(range(len(ranges)), pa.int32()), pa.array(ranges, pa.binary()) if ranges else empty],
-            ["id", "row", "n", "node", "range", "counts"],
+            [none, none, none, none, pa.nulls(len(ranges), pa.list_(pa.int64())), pa.array(range(len(ranges)), pa.int32()), pa.array(ranges, pa.binary()) if ranges else empty],
+            names,
         )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +96,12 @@ def describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
             [pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["range", "counts"]
         )
 
-    both = stored(docs.mapInArrow(run, "id long, row long, n long, node long, range int, counts binary"), "shingle-sets")
+    both = stored(docs.mapInArrow(run, columns), "shingle-sets")
     counts = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW), np.int64)
     ranges = both.where("range is not null").select("range", "counts").repartition(COUNTERS // COUNTERS_PER_ROW, "range")
     for row in ranges.mapInArrow(add, "range int, counts binary").collect():  # COUNTERS numbers in all
         counts[row["range"]] += np.frombuffer(row["counts"], np.int64)
-    return both.where("range is null").select("id", "row", "n", "node"), counts.ravel()
+    return both.where("range is null").select("id", "row", "n", "node", "sketch"), counts.ravel()
 
 
 def regions(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -128,10 +139,37 @@ def could_link(percent: int, a: str = "", b: str = "p_") -> Column:
     return (100 + percent) * rest.cast("long") >= percent * (F.col(f"{a}n") + F.col(f"{b}n")).cast("long")
 
 
-def linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough, compared whole."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    rows = stored(described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "compared").select("row").distinct()
+def differing_bits(a: str, b: str) -> Column:
+    """In how many bits two sketches differ, the larger one folded if it is twice as long;
+    0, which rules nothing out, if their sizes lie further apart."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    count = lambda x, y: F.aggregate(F.zip_with(x, y, xor), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+    def folded(c: str) -> Column:
+        half = (F.size(c) / 2).cast("int")
+        return F.zip_with(F.slice(c, F.lit(1), half), F.slice(c, half + 1, half), xor)
+
+    return (
+        F.when(F.size(a) == F.size(b), count(F.col(a), F.col(b)))
+        .when(F.size(a) == 2 * F.size(b), count(folded(a), F.col(b)))
+        .when(F.size(b) == 2 * F.size(a), count(F.col(a), folded(b)))
+        .otherwise(0)
+    )
+
+
+def not_ruled_out(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) but for those whose sketches prove that too many shingles differ."""
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("sketch").alias(f"{side}_sketch")), side)
+    return pairs.where((100 + percent) * differing_bits("a_sketch", "b_sketch") <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+
+
+def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough. Pairs that sketches don't
+    rule out are compared whole."""
+    pairs = stored(not_ruled_out(pairs, nodes, percent), "likely-pairs")
+    compared = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    rows = stored(nodes.join(compared, "node", "left_semi").select("first.row").distinct(), "compared")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,6 +202,11 @@ def near_duplicates(
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row_hash(F.col(text_col)).alias("row"))
     described, counts = describe(docs, shingle_words)
+    name = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    nodes = stored(
+        described.where("node is not null").groupBy("node").agg(F.min(name).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")),
+        "nodes",
+    )
     members = stored(regions(docs.select("text"), counts, shingle_words, percent), "regions")
     pivots = stored(
         members.groupBy("shingle")
@@ -178,7 +221,7 @@ def near_duplicates(
         a, b = F.least("node", other), F.greatest("node", other)
         return stored(rows.where(F.col("node") != F.col(other)).select(a.alias("a"), b.alias("b")).distinct(), "pairs")
 
-    links = stored(linked(pairs(members.where(could_link(percent)), "p_node"), docs, described, shingle_words, percent), "pivot-links")
+    links = stored(linked(pairs(members.where(could_link(percent)), "p_node"), docs, nodes, shingle_words, percent), "pivot-links")
     labels = components(links)
     # what the pivots didn't gather meets its whole region
     own = labels.select("node", "label")
@@ -189,12 +232,10 @@ def near_duplicates(
     crossing = placed.join(rest, "shingle").where((F.col("label") != F.col("q_label")) & could_link(percent))
     more = pairs(crossing, "p_node")
     if not more.isEmpty():
-        found = stored(linked(more, docs, described, shingle_words, percent), "further-links")
+        found = stored(linked(more, docs, nodes, shingle_words, percent), "further-links")
         labels = components(links.union(found))
 
-    name = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
-    firsts = described.where("node is not null").groupBy("node").agg(F.min(name).alias("first"))
-    grouped = stored(firsts.join(labels, "node", "left").select("node", "first", "label"), "nodes")
+    grouped = stored(nodes.join(labels, "node", "left").select("node", "first", "label"), "labelled-nodes")
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("first").alias("smallest"))
     named = stored(grouped.join(stored(smallest, "groups"), "label", "left").select("node", F.coalesce("smallest", "first").alias("head")), "named-nodes")
     return described.join(named, "node", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +103,17 @@ def test_empty_tables(spark, docs):
     assert contamination.find_contamination(none, items).count() == 0
     assert similarity.near_duplicates(none).count() == 0
     assert {r.n_hit for r in contamination.find_contamination(docs, items).collect()} == {0}
+
+
+def test_sketches_never_differ_more_than_their_sets(spark):
+    random = np.random.default_rng(3)
+    rows, differ = [], []
+    for n, extra in [(1, 0), (1, 1), (200, 5), (511, 1), (511, 30), (600, 600), (1023, 2), (5000, 20000)]:
+        common, left, right = (random.integers(0, 2**63, k).astype(np.uint64) for k in (n, extra, extra // 2))
+        a, b = np.unique(np.concatenate([common, left])), np.unique(np.concatenate([common, right]))
+        rows.append((len(differ), similarity.sketch(a).tolist(), similarity.sketch(b).tolist()))
+        differ.append(len(np.setxor1d(a, b)))
+    sketches = spark.createDataFrame(rows, "i int, a array<long>, b array<long>")
+    found = {r.i: r.bits for r in sketches.select("i", similarity.differing_bits("a", "b").alias("bits")).collect()}
+    assert all(found[i] <= n for i, n in enumerate(differ))
+    assert found[2] == differ[2] and found[3] == 1 and found[5] > 200
