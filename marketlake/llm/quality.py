@@ -2,131 +2,233 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import broadcast_if_small
+from marketlake.llm.common import broadcast_if_small, stored
+from marketlake.llm.hashing import MULTIPLIER, mix
+from marketlake.llm.word_memo import chunks
 
-#: Characters are reduced to the model's most frequent ones, "other" and "edge", so the
-#: n-gram table has at most SYMBOLS ** ORDER entries, whatever the corpus holds.
-SYMBOLS = 64
 ORDER = 4
-CODE_POINTS = 0x110000
-
-
-@dataclass(frozen=True)
-class CharacterModel:
-    """``bits[k]`` is minus log2 of the probability of n-gram k's last character."""
-
-    symbol: np.ndarray
-    bits: np.ndarray
-
-
-def code_points(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-
-
-def ngrams(text: str | None, symbol: np.ndarray) -> np.ndarray:
-    """Keys of all n-grams, the text framed by edges (symbol 0)."""
-    s = np.zeros(len(codes := code_points(text)) + ORDER, np.int32)
-    s[ORDER - 1 : -1] = symbol[codes]
-    keys = s[: len(s) - ORDER + 1].copy()
-    for i in range(1, ORDER):
-        keys = keys * SYMBOLS + s[i : len(s) - ORDER + 1 + i]
-    return keys
-
-
-def frequent_symbols(texts: DataFrame) -> np.ndarray:
-    """Map code points to symbols: 0 edge, 1 other, then the most frequent ones."""
+#: Up to three characters are packed into one number, each in so many bits.
+BITS = 21
+#: Characters are code points plus 2; 1 stands for the edges of a text.
+EDGE, SHIFT = 1, 2
+#: Bytes of text whose n-grams are looked up together.
+BLOCK_BYTES = 32 << 20
+#: Bytes of text cut into n-grams at once, to bound the memory for them.
+PART_BYTES = 1 << 20
+
+LOOKUPS = "block long, rows array<long>, texts binary, keys array<long>"
+
+
+def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, each text with ORDER - 1 edges before it and one behind
+    it, and where each text begins and the last one ends."""
+    lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode("utf-32-le", "replace"), np.uint32)
+    starts = np.concatenate([[0], np.cumsum(lengths + ORDER)])
+    places = np.arange(len(codes)) + np.repeat(ORDER * np.arange(len(lengths)) + ORDER - 1, lengths)
+    framed = np.full(starts[-1], EDGE, np.int64)
+    framed[places] = codes.astype(np.int64) + SHIFT
+    return framed, starts
+
+
+def ngram_key(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A negative hash for four characters; the packed keys of fewer are positive."""
+    hashed = mix(context.astype(np.uint64) * np.uint64(MULTIPLIER) + last.astype(np.uint64))
+    return (hashed | np.uint64(1 << 63)).view(np.int64)
+
+
+def distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams, as their first three characters and the last one; which of them
+    ends at each character that is to be predicted; and where each text's begin and end."""
+    s, starts = characters(texts)
+    context = (s[:-3] << 2 * BITS) | (s[1:-2] << BITS) | s[2:-1]
+    last = s[3:]
+    inside = np.ones(len(last), bool)
+    for i in range(1, ORDER):  # not across two texts
+        inside[starts[1:-1] - i] = False
+    context, last = context[inside], last[inside]
+    coded = pa.array(ngram_key(context, last)).dictionary_encode()
+    which = coded.indices.to_numpy()
+    first = np.empty(len(coded.dictionary), np.int64)
+    first[which] = np.arange(len(which))
+    return context[first], last[first], which, starts - (ORDER - 1) * np.arange(len(starts))
+
+
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """How often each n-gram occurs: ``context``, ``last`` and ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CODE_POINTS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                found = np.bincount(code_points(text.as_py()))
-                total[: len(found)] += found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
+            for part in chunks(batch, size_limit=PART_BYTES):
+                context, last, which, _ = distinct_ngrams(part["text"])
+                yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(last), pa.array(np.bincount(which, minlength=len(last)))], ["context", "last", "n"])
 
-    counts = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    symbol = np.ones(CODE_POINTS, np.int32)
-    for i, row in enumerate(counts.orderBy(F.desc("n"), "code").limit(SYMBOLS - 2).collect()):
-        symbol[row.code] = i + 2
-    return symbol
+    return texts.select("text").mapInArrow(run, "context long, last long, n long").groupBy("context", "last").agg(F.sum("n").alias("n"))
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     """The three discounts of modified Kneser-Ney smoothing, from counts of counts."""
-    n1, n2, n3, n4 = (max(1, int((counts == i).sum())) for i in (1, 2, 3, 4))
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
     y = n1 / (n1 + 2 * n2)
-    d = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    return np.clip(d, 0, [0, 1, 2, 3]).astype(np.float32)
-
-
-def interpolated_bits(counts: np.ndarray) -> np.ndarray:
-    """Minus log2 of interpolated modified Kneser-Ney probabilities for all n-grams.
-    Lower orders count in how many contexts an n-gram was seen."""
-    tables = [counts.reshape((SYMBOLS,) * ORDER)]
-    while tables[-1].ndim > 1:
-        tables.append(np.count_nonzero(tables[-1], axis=0).astype(np.int32))
-    lower = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for table in reversed(tables):
-        d = discounts(table)
-        result = np.empty(table.shape, np.float32)
-        for i in range(SYMBOLS) if table.ndim > 1 else [...]:  # slice by slice, to save memory
-            c = table[i]
-            cut, total = d[np.minimum(c, 3)], np.maximum(c.sum(axis=-1, keepdims=True), 1)
-            spare = np.where(c.sum(axis=-1, keepdims=True) > 0, cut.sum(axis=-1, keepdims=True) / total, 1)
-            below = lower if table.ndim < 3 else lower[...]
-            result[i] = (c - cut) / total + spare * below
-        lower = result
-    return -np.log2(np.maximum(lower, 1e-9, out=lower), out=lower).ravel()
-
-
-def train_model(texts: DataFrame) -> CharacterModel:
-    """Count the n-grams of all trusted texts, column ``text``, and smooth them."""
-    symbol = frequent_symbols(texts)
-    shared = texts.sparkSession.sparkContext.broadcast(symbol)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int32)
+    return [min(max(d, 0.0), i) for i, d in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3), 1)]
+
+
+def train_model(texts: DataFrame) -> tuple[DataFrame, float]:
+    """Interpolated modified Kneser-Ney smoothing over all n-grams of the trusted texts,
+    column ``text``. Lower orders count in how many contexts an n-gram was seen.
+
+    Returns a table and the chance of a character never seen. For each ``key``, one to four
+    characters or 0 for none, the table has ``kept``, its count less the discount, and, as a
+    context of one more character, ``total``, the count of all that follow, and ``spare``,
+    the share left to the next lower order."""
+    key = F.arrow_udf(_ngram_keys, "long")
+    below = lambda length: F.lit((1 << BITS * length) - 1)
+    grams = stored(count_ngrams(texts), "ngrams")
+    levels = [grams.select(key("context", "last").alias("key"), "context", "n")]
+    shorter = grams.select(F.shiftleft(F.col("context").bitwiseAND(below(2)), BITS).bitwiseOR(F.col("last")).alias("key"))
+    for length in range(ORDER - 1, 0, -1):
+        counted = stored(shorter.groupBy("key").agg(F.count("*").alias("n")), f"ngrams-{length}")
+        levels.append(counted.select("key", F.shiftright("key", BITS).alias("context"), "n"))
+        shorter = counted.select(F.col("key").bitwiseAND(below(length - 1)).alias("key"))
+
+    parts = []
+    for level in levels:
+        c = level.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)], F.count("*")).first()
+        d = discounts(*c[:4])
+        cut = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+        none = F.lit(0.0)
+        parts.append(level.select("key", (F.col("n") - cut).alias("kept"), none.alias("total"), none.alias("spare")))
+        context = level.groupBy(F.col("context").alias("key")).agg(F.sum("n").cast("double").alias("total"), F.sum(cut).alias("cut"))
+        parts.append(context.select("key", none.alias("kept"), "total", (F.col("cut") / F.col("total")).alias("spare")))
+    model = parts[0]
+    for part in parts[1:]:
+        model = model.unionByName(part)
+    model = model.groupBy("key").agg(*[F.max(c).cast("float").alias(c) for c in ("kept", "total", "spare")])
+    return stored(model, "character-model"), 1 / (c[4] + 1)  # the last level has one row per character
+
+
+def _ngram_keys(context: pa.Array, last: pa.Array) -> pa.Array:
+    return pa.array(ngram_key(context.to_numpy(), last.to_numpy()))
+
+
+_ngram_keys.__annotations__ = {"context": pa.Array, "last": pa.Array, "return": pa.Array}
+
+
+def model_keys(context: np.ndarray, last: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one to four characters, the keys of each n-gram's end and of its context."""
+    ends = [context & ((1 << BITS * i) - 1) for i in range(ORDER)]
+    return [(ngram_key(c, last) if i == ORDER - 1 else (c << BITS) | last, c) for i, c in enumerate(ends)]
+
+
+def ngram_bits(context: np.ndarray, last: np.ndarray, found: pa.Table, unseen: float) -> np.ndarray:
+    """Minus log2 of the chance of each n-gram's last character. ``found`` holds the rows of
+    the model that there are for :func:`model_keys`."""
+    keys = found["key"].to_numpy()
+    order = np.argsort(keys)
+    keys = np.append(keys[order], np.iinfo(np.int64).max)
+    kept, total, spare = (np.append(found[c].to_numpy()[order].astype(float), 0) for c in ("kept", "total", "spare"))
+    chance = np.full(len(last), unseen)
+    for own, before in model_keys(context, last):
+        i, j = np.searchsorted(keys, own), np.searchsorted(keys, before)
+        n, known = np.where(keys[i] == own, kept[i], 0), (keys[j] == before) & (total[j] > 0)
+        chance = np.where(known, n / np.maximum(total[j], 1) + spare[j] * chance, chance)
+    return -np.log2(np.maximum(chance, 1e-12))
+
+
+def text_bits(rows: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
+    """Per row of ``rows`` (``row`` and ``text``): the text's ``bits`` in total and its
+    ``chars``, end included.
+
+    The model grows with the trusted text and is never in one place: each block of texts
+    asks for the n-grams it has, every one once."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, ngrams(text.as_py(), shared.value), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen].astype(np.int64))], ["ngram", "n"])
+            for block in chunks(batch, size_limit=BLOCK_BYTES):
+                keys = np.zeros(1, np.int64)
+                for part in chunks(block, size_limit=PART_BYTES):
+                    context, last, _, _ = distinct_ngrams(part["text"])
+                    keys = np.unique(np.concatenate([keys, *(k for pair in model_keys(context, last) for k in pair)]))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, pa.schema({"text": pa.string()})) as out:
+                    for part in chunks(block, size_limit=PART_BYTES):
+                        out.write_batch(pa.RecordBatch.from_arrays([part["text"].cast(pa.string())], ["text"]))
+                row = {"block": uuid.uuid4().int >> 65, "rows": block["row"].to_pylist(), "texts": zstandard.compress(sink.getvalue(), 3), "keys": keys}
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        parts = [pa.table({"row": pa.array([], pa.int64()), "bits": pa.array([], pa.float64()), "chars": pa.array([], pa.int64())})]
+        for row, texts in zip(block["rows"].to_pylist(), block["texts"].to_pylist()):  # a single one
+            done = 0
+            for part in pa.ipc.open_stream(zstandard.decompress(texts)):
+                context, last, which, ends = distinct_ngrams(part["text"])
+                bits = np.add.reduceat(ngram_bits(context, last, found, unseen)[which], ends[:-1])
+                parts.append(pa.table({"row": pa.array(row[done : done + len(bits)], pa.int64()), "bits": bits, "chars": np.diff(ends)}))
+                done += len(bits)
+        return pa.concat_tables(parts)
+
+    schema = pa.schema({"block": pa.int64(), "rows": pa.list_(pa.int64()), "texts": pa.binary(), "keys": pa.list_(pa.int64())})
+    blocks = stored(rows.select("row", "text").mapInArrow(ask, LOOKUPS), "text-blocks")
+    asked = blocks.select(F.col("block").alias("of"), F.explode("keys").alias("key"))
+    found = asked.join(model, "key")
+    texts = blocks.select("block", "rows", "texts")
+    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(score, "row long, bits double, chars long")
 
-    shards = texts.mapInArrow(run, "ngram int, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    found = shards.toArrow()  # at most SYMBOLS ** ORDER rows
-    counts = np.zeros(SYMBOLS**ORDER, np.int32)
-    counts[found["ngram"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**31 - 1)
-    return CharacterModel(symbol, interpolated_bits(counts))
+
+def excess(bits: Column, chars: Column, usual: Column) -> Column:
+    """Bits a character beyond the language's usual ones, scaled by the root of the
+    length: chance alone moves short and long clean texts equally far."""
+    return (bits / chars - usual) * F.sqrt(chars)
 
 
-def text_bits(model: CharacterModel, docs: DataFrame):
-    """A column function: a text's bits in total and its characters, end included."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def row_key(id_col: str, text_col: str, lang_col: str) -> Column:
+    """A 64-bit hash that tells rows apart unless they agree in id, text and language."""
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (id_col, text_col, lang_col)])
 
-    def run(texts: pa.Array) -> pa.Array:
-        bits, chars = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            keys = ngrams(text.as_py(), shared.value.symbol)
-            bits[i], chars[i] = shared.value.bits[keys].sum(dtype=np.float64), len(keys)
-        return pa.StructArray.from_arrays([pa.array(bits), pa.array(chars)], names=["bits", "chars"])
 
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "bits double, chars long")
+def judge_rows(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    label_col: str = "quality",
+    keep_share: float = 0.998,
+    min_trusted: int = 100,
+) -> DataFrame:
+    """``row`` (see :func:`row_key`), ``perplexity`` and ``rejected`` of all different rows."""
+    trusted_ids = labels.where(F.col(label_col) > 0).select(F.col(id_col).alias("id")).where("id is not null").distinct()
+    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col, lang_col).alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    trusted = rows.join(broadcast_if_small(trusted_ids, 24), "id", "left_semi").where("text <> ''")
+    scores = stored(text_bits(rows, *train_model(trusted)).groupBy("row").agg(F.first("bits").alias("bits"), F.first("chars").alias("chars")), "text-bits")
 
+    scored = stored(trusted.select("row", "lang").join(scores, "row").select("lang", "bits", "chars"), "trusted-bits")
+    sums = (F.count("*").alias("n"), (F.sum("bits") / F.sum("chars")).alias("usual"))
+    usual = scored.groupBy("lang").agg(*sums).where(F.col("n") >= min_trusted).drop("n")
+    overall = scored.agg(*sums).first().usual
+    limit = F.percentile_approx("excess", keep_share, 10_000).alias("limit")
+    placed = scored.join(F.broadcast(usual), "lang")  # one row per language
+    limits = placed.withColumn("excess", excess(F.col("bits"), F.col("chars"), F.col("usual"))).groupBy("lang", "usual").agg(limit)
+    limits = docs.sparkSession.createDataFrame(limits.collect(), "lang string, usual double, lim double")
+    general = scored.select(excess(F.col("bits"), F.col("chars"), F.lit(overall)).alias("excess")).agg(limit).first().limit
 
-def excess(bits: Column, chars: Column, usual: Column) -> Column:
-    """Bits a character beyond the language's usual ones, scaled by the root of the
-    length: chance alone moves short and long clean texts equally far."""
-    return (bits / chars - usual) * F.sqrt(chars)
+    over = excess(F.col("bits"), F.col("chars"), F.coalesce("usual", F.lit(overall)))
+    languages = rows.select("row", "lang").distinct()
+    return languages.join(scores, "row").join(F.broadcast(limits), "lang", "left").select(
+        "row",
+        F.pow(F.lit(2.0), F.col("bits") / F.col("chars")).alias("perplexity"),
+        F.coalesce((F.col("chars") > 1) & (over > F.coalesce("lim", F.lit(general))), F.lit(False)).alias("rejected"),
+    )
 
 
 def judge_quality(
@@ -150,32 +252,12 @@ def judge_quality(
     the limits of all trusted documents. Without trusted documents nothing is
     rejected. Null and empty texts are never rejected; other operators decide on them.
     """
-    trusted_ids = labels.where(F.col(label_col) > 0).select(F.col(id_col).alias("id")).where("id is not null").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    trusted = texts.join(broadcast_if_small(trusted_ids, 24), "id", "left_semi").where("text <> ''")
-    model = train_model(trusted.select("text"))
-    score = text_bits(model, docs)
-
-    scored = trusted.select("lang", score("text").alias("s")).select("lang", "s.bits", "s.chars").persist()
-    sums = (F.count("*").alias("n"), (F.sum("bits") / F.sum("chars")).alias("usual"))
-    usual = scored.groupBy("lang").agg(*sums).where(F.col("n") >= min_trusted).drop("n")
-    overall = scored.agg(*sums).first().usual
-    limit = F.percentile_approx("excess", keep_share, 10_000).alias("limit")
-    placed = scored.join(F.broadcast(usual), "lang")  # one row per language
-    limits = placed.withColumn("excess", excess(F.col("bits"), F.col("chars"), F.col("usual"))).groupBy("lang", "usual").agg(limit)
-    limits = docs.sparkSession.createDataFrame(limits.collect(), "lang string, usual double, lim double")
-    general = scored.select(excess(F.col("bits"), F.col("chars"), F.lit(overall)).alias("excess")).agg(limit).first().limit
-    scored.unpersist()
-
-    rows = docs.select(F.struct("*").alias("doc"), F.col(lang_col).alias("lang"), score(F.col(text_col)).alias("s"))
-    over = excess(F.col("s.bits"), F.col("s.chars"), F.coalesce("usual", F.lit(overall)))
-    return rows.join(F.broadcast(limits), "lang", "left").select(
-        "doc",
-        F.pow(F.lit(2.0), F.col("s.bits") / F.col("s.chars")).alias("perplexity"),
-        F.coalesce((F.col("s.chars") > 1) & (over > F.coalesce("lim", F.lit(general))), F.lit(False)).alias("rejected"),
-    )
+    verdicts = judge_rows(docs, labels, id_col, text_col, lang_col, label_col, keep_share, min_trusted)
+    rows = docs.withColumn("_row", row_key(id_col, text_col, lang_col))
+    return rows.join(verdicts, F.col("_row") == F.col("row")).select(F.struct(*[rows[c] for c in docs.columns]).alias("doc"), "perplexity", "rejected")
 
 
 def without_junk(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't rejected, all columns kept."""
-    return judge_quality(docs, labels).where(~F.col("rejected")).select("doc.*")
+    junk = stored(judge_rows(docs, labels).where("rejected").select("row"), "junk")
+    return docs.join(broadcast_if_small(junk, 16), row_key("doc_id", "text", "lang") == F.col("row"), "left_anti")

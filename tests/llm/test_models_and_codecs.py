@@ -157,6 +157,21 @@ def test_severity_and_quality(spark):
     assert {r.grade for r in severity.toxic_severity(docs, none).collect()} == {0}
 
 
+def test_quality_tells_many_characters_apart(spark):
+    """Made-up words of 600 characters, all equally frequent; junk has the same ones in any order."""
+    rng = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(600)]
+    words = [letters[i] + letters[(7 * i + 1) % 600] for i in range(600)]
+    texts = ["".join(rng.choice(words) for _ in range(60)) for _ in range(600)]
+    texts += ["".join(rng.sample(text, len(text))) for text in texts[:60]]
+    docs = spark.createDataFrame([(i, t, "zz") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(500)], "doc_id long, quality int")
+    rejected = {r.doc.doc_id for r in quality.judge_quality(docs, labels).collect() if r.rejected}
+    assert len(rejected & set(range(600, 660))) >= 57 and len(rejected & set(range(500))) <= 5
+    kept = quality.without_junk(docs, labels)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(660)) - rejected
+
+
 def test_class_model_beats_word_frequencies(spark):
     """Two invented languages: words follow words of their own language."""
     rng = random.Random(4)
