@@ -2,17 +2,18 @@
 
 Every word belongs to a class. The model multiplies the chance that a class follows the
 one before with the chance of the word within its class. Classes come from exchange
-clustering: units move between classes as long as that raises the likelihood of the
-training text. Frequent words are units of their own; rarer ones share units by their last
-letters, so the matrix that is clustered has a fixed size while the counts behind it, and
-every word's own probability, come from the whole corpus.
+clustering: words move between classes as long as that raises the likelihood of the
+training text. To start with, frequent words are clustered one by one and rarer ones in units
+that share their last letters. Then every training word moves to the class that fits its own
+neighbours best, all at once in each round. Only words unseen in training keep the class of
+their last letters.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ SUFFIX_BYTES = 4
 SUFFIX_UNITS = 256
 UNITS = 1 + FREQUENT_WORDS + SUFFIX_UNITS
 CLASSES = 24
+#: All words move at most so often, and only while that raises the likelihood by this share.
+ROUNDS = 3
+LEAST_GAIN = 1e-3
 #: The token that ends every text.
 END = mix(np.array([0], np.uint64) + np.uint64(0xE0D))[0]
 #: Bytes of text whose words share one list of distinct words.
@@ -156,6 +160,101 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12
     return own
 
 
+NEIGHBOURS = "word long, class int, counts array<int>"
+
+
+def neighbour_counts(row: dict, classes: np.ndarray) -> pa.Table:
+    """How often each class stands before and after each training word of a block."""
+    ends, tokens = np.array(row["ends"]), unpack(row["tokens"]).astype(np.int64)
+    before, own = unit_sequences(tokens, classes)
+    training = ~np.repeat(np.array(row["held_out"], bool), np.diff(ends, prepend=0))
+    followed = training.copy()
+    followed[ends - 1] = False
+    size = len(classes) * CLASSES
+    left = np.bincount((tokens * CLASSES + before)[training], minlength=size).reshape(-1, CLASSES)
+    right = np.bincount((tokens * CLASSES + np.append(own[1:], 0))[followed], minlength=size).reshape(-1, CLASSES)
+    there = left.any(axis=1)
+    counts = np.hstack([left, right])[there].astype(np.int32)
+    lists = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * 2 * CLASSES, counts.ravel())
+    return pa.table({"word": np.array(row["words"], np.int64)[there], "class": classes[there].astype(np.int32), "counts": lists})
+
+
+def sum_counts(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The neighbours of each word in all blocks, and how often classes follow each other."""
+    sums = F.array(*[F.sum(F.get("counts", F.lit(i)).cast("long")) for i in range(2 * CLASSES)])
+    words = stored(counts.groupBy("word", "class").agg(sums.alias("counts")), "word-neighbours")
+    joint = np.zeros((CLASSES, CLASSES))
+    for row in words.groupBy("class").agg(sums.alias("counts")).collect():  # one row per class
+        joint[:, row["class"]] = row.counts[:CLASSES]
+    return words, joint
+
+
+def log_likelihood(joint: np.ndarray) -> float:
+    f = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return f(joint) - f(joint.sum(axis=0)) - f(joint.sum(axis=1))
+
+
+def best_classes(left: np.ndarray, right: np.ndarray, own: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """The class in which each word raises the likelihood most, while all others stay."""
+    f = lambda x: x * np.log(np.maximum(x, 1))
+    here = np.arange(CLASSES)[None, :] == own[:, None]
+    gain = np.zeros(here.shape)
+    for counts, table in ((right, joint), (left, joint.T)):
+        others = np.maximum(table[None] - here[:, :, None] * counts[:, None, :], 0)  # without the word itself
+        total, n = others.sum(axis=2), counts.sum(axis=1)[:, None]
+        gain += (f(others + counts[:, None, :]) - f(others)).sum(axis=2) - f(total + n) + f(total)
+    gain[:, 0] = -np.inf
+    best = gain.argmax(axis=1)
+    rows = np.arange(len(own))
+    return np.where((own > 0) & (gain[rows, best] > gain[rows, own] + 1e-9), best, own)
+
+
+def move_words(words: DataFrame, joint: np.ndarray) -> DataFrame:
+    """Every training word with its best class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                counts = part["counts"].flatten().to_numpy().reshape(-1, 2 * CLASSES).astype(float)
+                best = best_classes(counts[:, :CLASSES], counts[:, CLASSES:], part["class"].to_numpy(), joint)
+                yield pa.RecordBatch.from_arrays([part["word"], pa.array(best.astype(np.int32))], ["word", "class"])
+
+    return words.select("word", "class", "counts").mapInArrow(run, "word long, class int")
+
+
+def exchange_words(blocks: DataFrame, listed: DataFrame, frequent: np.ndarray, start: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Move all training words between classes, from the classes ``start`` of their units.
+    Returns each word's class and how often classes follow each other."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                units = word_units(np.array(row["words"]), np.array(row["suffixes"]), frequent)
+                yield from neighbour_counts(row, start[units]).to_batches()
+
+    def again(block: pa.Table, found: pa.Table) -> pa.Table:
+        parts = [pa.table({"word": pa.array([], pa.int64()), "class": pa.array([], pa.int32()), "counts": pa.array([], pa.list_(pa.int32()))})]
+        for row in block.to_pylist():  # a single one
+            classes = np.zeros(len(row["words"]), np.int64)
+            classes[found["place"].to_numpy()] = found["class"].to_numpy()
+            parts.append(neighbour_counts(row, classes).cast(parts[0].schema))
+        return pa.concat_tables(parts)
+
+    words, joint = sum_counts(blocks.select("held_out", "ends", "tokens", "words", "suffixes").mapInArrow(first, NEIGHBOURS))
+    places = listed.where("n > 0").select(F.col("block").alias("of"), "place", "word")
+    texts = blocks.select("block", "held_out", "ends", "tokens", "words")
+    for _ in range(ROUNDS):
+        found = places.join(stored(move_words(words, joint), "word-classes"), "word").select("of", "place", "class")
+        moved, new = sum_counts(texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(again, NEIGHBOURS))
+        gain = log_likelihood(new) - log_likelihood(joint)
+        if gain > 0:
+            words, joint = moved, new
+        if gain <= LEAST_GAIN * abs(log_likelihood(joint)):
+            break
+    return words.select("word", "class"), joint
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """Log10 probabilities. A word seen n times in training, in class c, has the chance
@@ -168,10 +267,10 @@ class ClassModel:
     unseen: np.ndarray
 
 
-def fit_classes(pairs: np.ndarray, frequent: np.ndarray, once: np.ndarray) -> ClassModel:
+def fit_classes(pairs: np.ndarray, frequent: np.ndarray, once: np.ndarray, own: np.ndarray | None = None) -> ClassModel:
     """``once`` holds how many training words of each unit occur a single time: as often as
-    those came up, new words are expected."""
-    own = exchange_classes(pairs)
+    those came up, new words are expected. ``own`` is each unit's class, if known."""
+    own = exchange_classes(pairs) if own is None else own
     member = np.eye(CLASSES)[own]
     joint = member.T @ pairs @ member
     total = joint.sum(axis=0)
@@ -197,20 +296,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
     blocks = stored(tokenize(rows), "token-blocks")
 
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "suffixes", "counts")).alias("place", "w"))
-    listed = listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.suffixes").alias("suffix"), F.col("w.counts").alias("n"))
-    counts = stored(
-        listed.where("n > 0").groupBy("word").agg(F.sum("n").alias("n"), F.min("suffix").alias("suffix")), "word-counts"
-    )
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
+    listed = listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    counts = stored(listed.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = int(END.astype(np.int64))
     top = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     frequent = np.sort(np.array([r.word for r in top], np.int64))
     pairs = count_unit_pairs(blocks, frequent)
-    once = np.zeros(UNITS)
-    for row in counts.where((F.col("n") == 1) & ~F.col("word").isin([end])).groupBy("suffix").count().collect():  # SUFFIX_UNITS rows
-        once[1 + FREQUENT_WORDS + row.suffix] = row["count"]
-    shared = spark.sparkContext.broadcast(fit_classes(pairs, frequent, once))
+    start = exchange_classes(pairs)
+    classes, joint = exchange_words(blocks, listed, frequent, start)
+    counts = stored(counts.select("word", "n").join(classes, "word"), "classed-words")
+    once = np.zeros(CLASSES)
+    for row in counts.where((F.col("n") == 1) & (F.col("word") != end)).groupBy("class").count().collect():  # one row per class
+        once[row["class"]] = row["count"]
+    model = fit_classes(joint, frequent, once, np.arange(CLASSES))
+    shared = spark.sparkContext.broadcast(replace(model, unit_class=start))
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         model, parts = shared.value, []  # every block of words has its texts
@@ -219,6 +320,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             seen = np.zeros(len(row["words"]))
             seen[found["place"].to_numpy()] = found["n"].to_numpy()
             classes = model.unit_class[word_units(np.array(row["words"]), np.array(row["suffixes"]), model.frequent)]
+            classes[found["place"].to_numpy()] = found["class"].to_numpy()
             before, own = unit_sequences(tokens_at, classes)
             word = np.where(seen > 0, np.log10(np.maximum(seen, 1)) + model.word[classes], model.unseen[classes])
             base = np.log10((seen + 0.1) / (tokens + 0.1 * (distinct + 1)))
@@ -231,7 +333,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             }))
         return pa.concat_tables(parts)
 
-    seen = listed.select("block", "place", "word").join(counts.select("word", "n"), "word").select(F.col("block").alias("of"), "place", "n")
+    seen = listed.select("block", "place", "word").join(counts, "word").select(F.col("block").alias("of"), "place", "n", "class")
     texts = blocks.select("block", "ids", "held_out", "ends", "tokens", "words", "suffixes")
     scored = texts.groupBy("block").cogroup(seen.groupBy("of")).applyInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"

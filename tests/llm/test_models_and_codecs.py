@@ -187,6 +187,16 @@ def test_class_model_beats_word_frequencies(spark):
     assert class_model.score_texts(docs.where("false"), F.lit(True)).count() == 0
 
 
+def test_rare_words_find_their_class(spark):
+    """Made-up words of eight kinds that follow each other in turn; spelling tells nothing."""
+    rng = random.Random(7)
+    words = [f"{rng.getrandbits(48):012x}" for _ in range(4000)]
+    texts = [(i, " ".join(words[8 * rng.randrange(500) + k % 8] for k in range(300))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    held_out = class_model.score_texts(docs, F.col("doc_id") % 10 == 0).where("held_out").collect()
+    assert sum(r.score for r in held_out) > 0.82 * sum(r.base_score for r in held_out)
+
+
 def test_transitions_sum_to_one():
     rng = np.random.default_rng(1)
     counts = rng.poisson(3, (class_model.UNITS, class_model.UNITS)).astype(float)
