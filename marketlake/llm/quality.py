@@ -210,9 +210,10 @@ def judge_rows(
     trusted_ids = labels.where(F.col(label_col) > 0).select(F.col(id_col).alias("id")).where("id is not null").distinct()
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col, lang_col).alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = rows.join(broadcast_if_small(trusted_ids, 24), "id", "left_semi").where("text <> ''")
-    scores = stored(text_bits(rows, *train_model(trusted)).groupBy("row").agg(F.first("bits").alias("bits"), F.first("chars").alias("chars")), "text-bits")
+    fitted = F.pmod(F.xxhash64("text"), F.lit(3)) > 0  # copies of a text stay together
+    scores = stored(text_bits(rows, *train_model(trusted.where(fitted))).groupBy("row").agg(F.first("bits").alias("bits"), F.first("chars").alias("chars")), "text-bits")
 
-    scored = stored(trusted.select("row", "lang").join(scores, "row").select("lang", "bits", "chars"), "trusted-bits")
+    scored = stored(trusted.where(~fitted).select("row", "lang").join(scores, "row").select("lang", "bits", "chars"), "trusted-bits")
     sums = (F.count("*").alias("n"), (F.sum("bits") / F.sum("chars")).alias("usual"))
     usual = scored.groupBy("lang").agg(*sums).where(F.col("n") >= min_trusted).drop("n")
     overall = scored.agg(*sums).first().usual
@@ -243,13 +244,16 @@ def judge_quality(
 ) -> DataFrame:
     """Judge every document by a character n-gram model of the trusted ones.
 
+    Two thirds of the trusted texts teach the model. The limits come from the others, which
+    it hasn't seen, as it hasn't seen most documents.
+
     Trusted are the documents whose label is positive. In each language, a document
-    is rejected if its perplexity exceeds what ``keep_share`` of the trusted ones stay
+    is rejected if its perplexity exceeds what ``keep_share`` of those others stay
     below, given their length. Returns ``doc`` (a struct of all columns),
     ``perplexity`` (per character) and ``rejected``, one row per input row.
 
-    Languages with fewer than ``min_trusted`` trusted documents, null included, use
-    the limits of all trusted documents. Without trusted documents nothing is
+    Languages with fewer than ``min_trusted`` documents among those others, null included,
+    use the limits of all languages together. Without trusted documents nothing is
     rejected. Null and empty texts are never rejected; other operators decide on them.
     """
     verdicts = judge_rows(docs, labels, id_col, text_col, lang_col, label_col, keep_share, min_trusted)

@@ -168,6 +168,7 @@ def test_quality_tells_many_characters_apart(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(500)], "doc_id long, quality int")
     rejected = {r.doc.doc_id for r in quality.judge_quality(docs, labels).collect() if r.rejected}
     assert len(rejected & set(range(600, 660))) >= 57 and len(rejected & set(range(500))) <= 5
+    assert len(rejected & set(range(500, 600))) <= 5  # clean, but not among the trusted ones
     kept = quality.without_junk(docs, labels)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(660)) - rejected
 
