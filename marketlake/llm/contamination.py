@@ -70,6 +70,7 @@ def find_contamination(
     A-Z lower-cased. Returns ``id``, ``row`` (tells apart rows that share an id),
     ``n_words``, ``n_hit`` and ``items``, the sorted ids (text) of items found.
 
+    Passages of items without an id count as hits, but add nothing to ``items``.
     Null and empty texts have no words; such items match nothing. Rows equal in id
     and text are reported once. Windows are joined by their rarest word, bounded by
     the document's length, and then compared word by word.
@@ -96,15 +97,15 @@ def find_contamination(
         part = windows.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block) if blocks > 1 else windows
         matched = (
             spots.join(F.broadcast(part), found, "left")
-            .where(F.col("item").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
-            .select("id", "row", "n_words", "item", start.alias("start"), (start + length).alias("end"))
+            .where(F.col("length").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
+            .select("id", "row", "n_words", "item", "length", start.alias("start"), (start + length).alias("end"))
         )
         hits = matched if hits is None else hits.unionByName(matched)
 
     earlier = Window.partitionBy("id", "row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     return (
-        hits.withColumn("covered", F.when(F.col("item").isNull(), 0).otherwise(covered))
+        hits.withColumn("covered", F.when(F.col("length").isNull(), 0).otherwise(covered))
         .groupBy("id", "row")
         .agg(
             F.max("n_words").cast("long").alias("n_words"),

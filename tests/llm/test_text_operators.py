@@ -59,6 +59,13 @@ def test_contamination(spark, docs, corpus):
     assert any(hit for _, hit, _ in got.values())
 
 
+def test_passages_of_items_without_id_count(spark):
+    docs = spark.createDataFrame([(1, "so the quick brown fox ran"), (2, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "quick brown fox")], "item_id long, text string")
+    got = {r.id: (r.n_words, r.n_hit, r["items"]) for r in contamination.find_contamination(docs, items).collect()}
+    assert got == {1: (6, 3, []), 2: (1, 0, [])}
+
+
 def test_contamination_in_blocks_gives_the_same(spark, docs, corpus, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 2000)
     items = [(1, corpus[60][1]), (2, corpus[20][1])]
