@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
-    class_model, contamination, lines, neighbours, pieces, quality, severity, similarity, token_files, urls,
+    class_model, contamination, lines, manifest, neighbours, pieces, quality, severity, similarity, token_files, urls,
 )
 
 URL_RULES = [
@@ -114,3 +114,16 @@ def run_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = class_model.score_texts(table(spark, tables_dir, "documents"), held_out)
     return scored.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its leaf in the dataset's Merkle tree, a digest of its proof, and
+    whether the proof still holds once some documents' lengths are tampered with."""
+    docs = table(spark, tables_dir, "documents")
+    leaf = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    found = manifest.prove_rows(docs, leaf(F.col("n_chars")), F.col("lang"), note=F.when(tampered, leaf(F.col("n_chars") + 1)))
+    folded = manifest.fold_proof(F.coalesce("note", "leaf"), F.col("sides"), F.col("proof"))
+    return found.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
