@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
-    class_model, contamination, lines, manifest, neighbours, pieces, quality, severity, similarity, token_files, urls,
+    class_model, contamination, lines, manifest, neighbours, personal, pieces, quality, ranking, severity, similarity, token_files, urls,
 )
 
 URL_RULES = [
@@ -127,3 +127,20 @@ def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), folded.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def run_ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that fit the words of each benchmark item best."""
+    found = ranking.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind fixed rules find, a digest of those
+    spans, and all spans with those that the model adds."""
+    found = personal.find_personal_data(table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("by_rules", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, personal.KINDS), F.sha2(listed("by_rules"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
