@@ -19,8 +19,8 @@ from marketlake.operators import (
 )
 from marketlake.plans import landings, refresh, retention
 from marketlake.sources.bronze import BronzeSource
-from marketlake.sources.catalog import ensure_database, lake_sql, register_table
-from marketlake.sources.lake import Lake, default_lake, work_path, write_table
+from marketlake.sources.catalog import lake_sql
+from marketlake.sources.lake import Lake, default_lake, work_path
 from marketlake.sources.silver import SilverTables
 from marketlake.sources.snapshots import ChangeLog
 from marketlake.specs import ORDERS
@@ -30,31 +30,35 @@ def silver_from_bronze(spark: SparkSession, bronze_dir: str, fmt: str = "parquet
     return SilverTables.from_bronze(BronzeSource(spark, bronze_dir, fmt))
 
 
-# Gold tables, computed without storing them.
+# Gold tables: each job replaces its table in the lake and returns the stored rows.
+
+def _store_gold(spark: SparkSession, bronze_dir: str, name: str, df: DataFrame) -> DataFrame:
+    return refresh.store_gold_table(spark, _lake(spark, bronze_dir), name, df)
+
 
 def run_revenue_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
-    return marts.revenue_by_category(s.orders, s.order_items, s.products)
+    return _store_gold(spark, bronze_dir, "revenue_by_category", marts.revenue_by_category(s.orders, s.order_items, s.products))
 
 
 def run_monthly_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
-    return marts.monthly_revenue(s.orders, s.order_items)
+    return _store_gold(spark, bronze_dir, "monthly_revenue", marts.monthly_revenue(s.orders, s.order_items))
 
 
 def run_avg_delivery_time_by_state(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
-    return marts.avg_delivery_time_by_state(s.orders, s.customers)
+    return _store_gold(spark, bronze_dir, "avg_delivery_time_by_state", marts.avg_delivery_time_by_state(s.orders, s.customers))
 
 
 def run_payment_method_breakdown(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
-    return marts.payment_method_breakdown(s.order_payments)
+    return _store_gold(spark, bronze_dir, "payment_method_breakdown", marts.payment_method_breakdown(s.order_payments))
 
 
 def run_top_sellers_by_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
-    return marts.top_sellers_by_revenue(s.order_items, s.sellers)
+    return _store_gold(spark, bronze_dir, "top_sellers_by_revenue", marts.top_sellers_by_revenue(s.order_items, s.sellers))
 
 
 def run_order_delivery_days(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -72,23 +76,28 @@ def run_headline_kpis(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def run_monthly_revenue_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return serving.monthly_revenue_trend(run_monthly_revenue(spark, bronze_dir))
+    s = silver_from_bronze(spark, bronze_dir)
+    return serving.monthly_revenue_trend(marts.monthly_revenue(s.orders, s.order_items))
 
 
 def run_top_categories(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return serving.top_categories(run_revenue_by_category(spark, bronze_dir))
+    s = silver_from_bronze(spark, bronze_dir)
+    return serving.top_categories(marts.revenue_by_category(s.orders, s.order_items, s.products))
 
 
 def run_payment_methods(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return serving.payment_methods(run_payment_method_breakdown(spark, bronze_dir))
+    s = silver_from_bronze(spark, bronze_dir)
+    return serving.payment_methods(marts.payment_method_breakdown(s.order_payments))
 
 
 def run_delivery_time_ranking(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return serving.delivery_time_ranking(run_avg_delivery_time_by_state(spark, bronze_dir))
+    s = silver_from_bronze(spark, bronze_dir)
+    return serving.delivery_time_ranking(marts.avg_delivery_time_by_state(s.orders, s.customers))
 
 
 def run_payment_method_share(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return serving.payment_method_share(run_payment_method_breakdown(spark, bronze_dir))
+    s = silver_from_bronze(spark, bronze_dir)
+    return serving.payment_method_share(marts.payment_method_breakdown(s.order_payments))
 
 
 # Cleaning: each job replaces its silver folder and returns the stored rows.
@@ -473,14 +482,10 @@ def run_open_orders_by_day(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def run_order_line_facts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Build the wide order-line table as a gold table and return its stored rows."""
-    lake = _lake(spark, bronze_dir)
     s = silver_from_bronze(spark, bronze_dir)
     facts = order_state.order_line_facts(
         _landed_orders(spark, bronze_dir), s.order_items, s.customers, s.sellers, s.products, s.category_translation)
-    ensure_database(spark, lake)
-    write_table(facts, lake.gold("order_line_facts"))
-    register_table(spark, lake, "order_line_facts", lake.gold("order_line_facts"))
-    return spark.table(lake.qualified("order_line_facts"))
+    return _store_gold(spark, bronze_dir, "order_line_facts", facts)
 
 
 def run_conformed_addresses(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -157,6 +157,15 @@ def build_gold_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     return _count_report(gold_tables(spark, lake), "row_count")
 
 
+def store_gold_table(spark: SparkSession, lake: Lake, name: str, df: DataFrame) -> DataFrame:
+    """Store one gold table, register it in the lake database, replacing an earlier run's,
+    and return the stored rows."""
+    ensure_database(spark, lake)
+    write_table(df, lake.gold(name))
+    register_table(spark, lake, name, lake.gold(name))
+    return spark.table(lake.qualified(name))
+
+
 def gold_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {name: spark.table(lake.qualified(name)) for name in marts.GOLD_TABLES}
 

@@ -13,11 +13,11 @@ reordered export is never silently mislabelled.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.specs import TableSpec
 
@@ -41,16 +41,37 @@ def read_export_csv(spark: SparkSession, path: str | list[str], multi_line: bool
     )
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a folder by their first line. Only the start of each file is read, by
+    the driver; files without any line are left out."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(hadoop)
+
+    def first_line(uri: str) -> tuple[str, str | None]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = file.getFileSystem(hadoop).open(file)
+        try:
+            codec = codecs.getCodec(file)
+            text = codec.createInputStream(stream) if codec else stream
+            return file.toString(), jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    found: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, header in pool.map(first_line, sorted(spark.read.text(path).inputFiles())):
+            if header is not None:
+                found.setdefault(header, []).append(file)
+    return found
+
+
 def read_csv_by_header(spark: SparkSession, path: str, columns: list[str], table: str,
                        multi_line: bool = False) -> DataFrame:
     """Read a folder of CSV files, each by its own header: files may order their columns
     differently, and one that lacks a column fails the read."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
-    parts = [select_by_name(read_export_csv(spark, row.files, multi_line), columns, table) for row in layouts]
+    parts = [select_by_name(read_export_csv(spark, files, multi_line), columns, table)
+             for files in files_by_header(spark, path).values()]
     if not parts:
         return select_by_name(read_export_csv(spark, path, multi_line), columns, table)
     return reduce(DataFrame.unionByName, parts)

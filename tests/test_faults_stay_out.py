@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.money import exact_sum, mean, rounded_mean
 from marketlake.functions.timeparse import try_parse_wall_clock
 from marketlake.operators.marts import order_delivery_days
-from marketlake.sources.bronze import BronzeSource, MissingColumnError
+from marketlake.sources.bronze import BronzeSource, MissingColumnError, files_by_header, read_export_csv
 from marketlake.sources.catalog import ensure_database, lake_sql, register_table
 from marketlake.sources.lake import default_lake, write_table
 from marketlake.specs import ORDERS, SELLERS
@@ -49,6 +50,22 @@ def write_csv(folder, name, text):
         f.write(text)
 
 
+def test_headers_are_found_without_reading_files(spark, scratch):
+    """Names with blanks, compressed and empty files; no Spark job looks at the lines."""
+    folder = os.path.join(scratch, "sellers")
+    write_csv(folder, "a b%.csv", "x,y\n1,2\n")
+    write_csv(folder, "c.csv", "x,y")
+    write_csv(folder, "empty.csv", "")
+    with gzip.open(os.path.join(folder, "d.csv.gz"), "wt", encoding="utf-8") as file:
+        file.write("y,\u00fc\n1,2\n")
+    spark.sparkContext.setJobGroup("headers", "headers")
+    found = files_by_header(spark, folder)
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {header: len(files) for header, files in found.items()} == {"x,y": 2, "y,\u00fc": 1} and not jobs_run
+    assert sorted(map(tuple, read_export_csv(spark, found["x,y"]).collect())) == [("1", "2")]
+
+
 def test_csv_files_are_read_by_their_own_headers(spark, scratch):
     folder = os.path.join(scratch, SELLERS.bronze)
     write_csv(folder, "a.csv", "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01001,\"sao, paulo\",SP\n")

@@ -6,7 +6,10 @@ import pytest
 
 from marketlake import jobs
 from marketlake.operators import marts_sql
-from tests.helpers import assert_matches_sql, spark_rows
+from marketlake.operators.marts import GOLD_TABLES
+from marketlake.plans import refresh
+from marketlake.sources.lake import LAKE_ROOT_CONF, default_lake
+from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 CASES = [
     (jobs.run_revenue_by_category, marts_sql.REVENUE_BY_CATEGORY_SQL),
@@ -30,6 +33,23 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
+@pytest.mark.parametrize("name", GOLD_TABLES)
+def test_gold_table_is_stored_and_replaced(spark, sf001, sf0001, scratch, name):
+    """The job's rows are in the lake's folder and catalog; a second run over other exports
+    leaves nothing of the first."""
+    spark.conf.set(LAKE_ROOT_CONF, scratch)
+    try:
+        job = getattr(jobs, f"run_{name}")
+        for folder in (sf001, sf0001):
+            rows = spark_rows(job(spark, folder))
+            lake = default_lake(spark, folder)
+            assert_same_rows(spark_rows(spark.read.parquet(lake.gold(name))), rows)
+            assert_same_rows(spark_rows(spark.table(lake.qualified(name))), rows)
+            assert_same_rows(spark_rows(refresh.build_gold(jobs.silver_from_bronze(spark, folder))[name]), rows)
+    finally:
+        spark.conf.unset(LAKE_ROOT_CONF)
+
+
 def test_gold_orderings(spark, sf001):
     rows = spark_rows(jobs.run_revenue_by_category(spark, sf001))
     revenues = [r[2] for r in rows if r[2] is not None]

@@ -8,6 +8,8 @@ import io
 import pytest
 
 from marketlake import jobs
+from marketlake.operators.marts import GOLD_TABLES
+from marketlake.plans import refresh
 
 
 def _plan(df) -> str:
@@ -17,23 +19,26 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-GOLD = [jobs.run_revenue_by_category, jobs.run_monthly_revenue, jobs.run_avg_delivery_time_by_state,
-        jobs.run_payment_method_breakdown, jobs.run_top_sellers_by_revenue, jobs.run_headline_kpis]
+def _gold(spark, folder):
+    return refresh.build_gold(jobs.silver_from_bronze(spark, folder))
 
 
-@pytest.mark.parametrize("job", GOLD, ids=[j.__name__ for j in GOLD])
-def test_gold_plans_stay_in_the_jvm(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
-    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+@pytest.mark.parametrize("name", GOLD_TABLES)
+def test_gold_plans_stay_in_the_jvm(spark, sf001, name):
+    assert "EvalPython" not in _plan(_gold(spark, sf001)[name])
+
+
+def test_figures_stay_in_the_jvm(spark, sf001):
+    assert "EvalPython" not in _plan(jobs.run_headline_kpis(spark, sf001))
 
 
 def test_status_filter_reaches_the_scan(spark, sf001):
-    plan = _plan(jobs.run_monthly_revenue(spark, sf001))
+    plan = _plan(_gold(spark, sf001)["monthly_revenue"])
     assert "EqualTo(order_status,delivered)" in plan
 
 
 def test_items_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.run_payment_method_breakdown(spark, sf001))
+    plan = _plan(_gold(spark, sf001)["payment_method_breakdown"])
     schema = [line for line in plan.split("\n") if "ReadSchema" in line][0]
     assert "ingested_at" not in schema
 
