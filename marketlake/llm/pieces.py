@@ -29,6 +29,7 @@ from marketlake.llm.word_memo import WordMemo, chunks
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
+SIEVE = np.uint64(1 << 20)
 #: Longer words are first cut where no piece of the model can lie across.
 LONG_WORD = 24
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
@@ -68,14 +69,20 @@ class PieceModel:
     pairs: np.ndarray  # hashes of two neighbouring characters within a piece, sorted
     space_id: int
     powers: np.ndarray
+    sieve: np.ndarray  # whether any key has these last bits
     rank: np.ndarray = field(default_factory=lambda: np.empty(0))  # order of merging; -1: never merged
     halves: np.ndarray = field(default_factory=lambda: np.empty(0))  # the two pieces last merged
     runs: dict[int, list[int]] = field(default_factory=dict)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """Ids of the pieces with these hashes, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.key_ids[at], -1)
+        """Ids of the pieces with these hashes, or -1. Most hashes are no piece's, and their
+        last bits show it before the search."""
+        found = np.full(hashes.shape, -1)
+        likely = np.nonzero(self.sieve[hashes % SIEVE])
+        asked = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
+        found[likely] = np.where(self.keys[at] == asked, self.key_ids[at], -1)
+        return found
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging by rank keeps a border between two neighbouring pieces.
@@ -150,15 +157,19 @@ class PieceModel:
             for start in range(0, len(own), step):
                 some = own[start : start + step]
                 path, count = self.search(code_matrix([flat[i] for i in some]))
-                for i, pieces, k in zip(some, path, count):
-                    ids[i] = self.with_bytes(flat[i], pieces[:k][::-1])
+                used = np.arange(size)[None, ::-1] < count[:, None]
+                pieces = path[:, ::-1][used]
+                data, cuts = pieces.astype("<u4").tobytes(), np.concatenate([[0], np.cumsum(count)])
+                for i, start, end in zip(some, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()):
+                    ids[i] = data[start:end]
+                for k in np.flatnonzero((path == len(self.length) - 1).any(axis=1)).tolist():
+                    ids[some[k]] = self.with_bytes(flat[some[k]], pieces[cuts[k] : cuts[k + 1]])
         whole = iter(ids)
         return [b"".join(next(whole) for _ in split) for split in parts]
 
     def with_bytes(self, word: str, pieces: np.ndarray) -> bytes:
+        """Ids of a word in which unknown characters are spelt out."""
         unknown = len(self.length) - 1
-        if (pieces != unknown).all():
-            return pieces.astype("<u4").tobytes()
         result, at = [], 0
         for piece in pieces.tolist():
             if piece != unknown:
@@ -204,10 +215,16 @@ class PieceModel:
             keep[start + len(run) : start + n] = False
         return ids[keep], np.concatenate([[0], np.cumsum(keep)])[ends]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids, without the blank put before it."""
-        text = b"".join([self.texts[i] for i in ids.tolist()])
-        return text[text[:1] == b" " :].decode("utf-8", "replace")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts of lists of ids, each without the blank put before it."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        pieces = pa.array(self.texts, pa.binary()).take(ids.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pieces), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # some ids spell no text
+            texts = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pc.if_else(ids.is_null(), None, pc.replace_substring_regex(texts, "^ ", "", max_replacements=1))
 
 
 def last_merges(model: PieceModel, pieces: list[str]) -> np.ndarray:
@@ -269,12 +286,14 @@ def load_model(content: bytes) -> PieceModel:
         hashes[own] = prefix_hashes(codes)[:, -1]
         pairs.append((character_hash(codes[:, :-1]) * BASE + character_hash(codes[:, 1:])).ravel())
     order = np.argsort(hashes[normal])
+    sieve = np.zeros(int(SIEVE), bool)
+    sieve[hashes[normal] % SIEVE] = True
     score = np.array([p.score for p in proto.pieces] + [min([p.score for p in proto.pieces], default=0.0) - 10])
     unknown = np.flatnonzero(kind == UNKNOWN)
     model = PieceModel(
         bpe=proto.trainer_spec.model_type == BPE, texts=texts, byte_ids=byte_ids, unknown_id=int(unknown[0]) if len(unknown) else 0,
         score=score, length=length, hash=hashes, keys=hashes[normal][order], key_ids=normal[order], pairs=np.unique(np.concatenate(pairs)),
-        space_id=pieces.index(SPACE), powers=np.cumprod(np.append(np.uint64(1), np.full(int(length.max()), BASE))),
+        space_id=pieces.index(SPACE), powers=np.cumprod(np.append(np.uint64(1), np.full(int(length.max()), BASE))), sieve=sieve,
     )
     if model.bpe:
         model.rank = np.full(len(length), -1)
@@ -318,11 +337,12 @@ def piece_codec(docs: DataFrame, model_file: str):
 
     def decode(ids: pa.Array) -> pa.Array:
         model, _ = worker_memo(shared.value)
-        return pa.array((None if x.values is None else model.decode(x.values.to_numpy()) for x in ids), pa.string())
+        return model.decode(ids)
 
     for function, name in ((encode, "texts"), (decode, "ids")):
         function.__annotations__ = {name: pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
+    # Spark would encode once for every use of the ids
+    return F.arrow_udf(encode, "array<int>").asNondeterministic(), F.arrow_udf(decode, "string")
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:

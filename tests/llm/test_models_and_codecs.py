@@ -56,7 +56,8 @@ def test_pieces_equal_the_library(kind):
             assert own.tolist() == library.encode(text or "")
         else:  # equally good paths may differ
             assert math.isclose(sum(proto.pieces[i].score for i in own), best_score(proto, text), rel_tol=1e-6)
-        assert model.decode(own) == (text or "")
+    back = model.decode(pa.array([ids[i:j].tolist() for i, j in zip(ends, ends[1:])] + [None, [0xFF + 3]], pa.list_(pa.int32())))
+    assert back.to_pylist() == [text or "" for text in texts] + [None, b"\xff".decode("utf-8", "replace")]
 
 
 def test_pieces_in_spark(spark):
@@ -64,6 +65,8 @@ def test_pieces_in_spark(spark):
     encode, decode = pieces.piece_codec(docs, path("piece_bpe_32k.model"))
     rows = docs.select("text", encode("text").alias("ids")).withColumn("back", decode("ids")).collect()
     assert all(r.back == (r.text or "") for r in rows)
+    plan = docs.select(encode("text").alias("ids")).select("ids", decode("ids"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(") == 1  # not again for the second use
     assert pieces.encode_pieces(docs.where("false"), path("piece_bpe_32k.model")).count() == 0
 
 
