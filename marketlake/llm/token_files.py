@@ -32,6 +32,8 @@ IDS_MAGIC = 0x184D2A50
 SEEK_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
+#: Bytes of text encoded together: the more, the less often a word is looked up.
+CHUNK_BYTES = 10 << 20
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 
@@ -156,7 +158,7 @@ def write_tokens(
         def documents():
             batch = first
             while batch is not None:
-                for part in chunks(batch):
+                for part in chunks(batch, size_limit=CHUNK_BYTES):
                     ids, ends = encode_texts(part["text"], tokenizer_file)
                     for i, doc_id in enumerate(part["id"].to_pylist()):
                         yield doc_id, ids[ends[i] : ends[i + 1]].tobytes() + end
