@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import broadcast_if_small, stored
+from marketlake.llm.common import broadcast_if_small, discard, stored
 from marketlake.llm.hashing import MULTIPLIER, mix
 from marketlake.llm.word_memo import chunks
 
@@ -24,7 +24,9 @@ EDGE, SHIFT = 1, 2
 #: Bytes of text whose n-grams are looked up together.
 BLOCK_BYTES = 32 << 20
 #: Bytes of text cut into n-grams at once, to bound the memory for them.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
+#: Tasks that score blocks at most.
+MOST_PARTS = 20_000
 
 LOOKUPS = "block long, rows array<long>, texts binary, keys array<long>"
 
@@ -94,10 +96,11 @@ def train_model(texts: DataFrame) -> tuple[DataFrame, float]:
     key = F.arrow_udf(_ngram_keys, "long")
     below = lambda length: F.lit((1 << BITS * length) - 1)
     grams = stored(count_ngrams(texts), "ngrams")
-    levels = [grams.select(key("context", "last").alias("key"), "context", "n")]
+    levels, counts = [grams.select(key("context", "last").alias("key"), "context", "n")], [grams]
     shorter = grams.select(F.shiftleft(F.col("context").bitwiseAND(below(2)), BITS).bitwiseOR(F.col("last")).alias("key"))
     for length in range(ORDER - 1, 0, -1):
         counted = stored(shorter.groupBy("key").agg(F.count("*").alias("n")), f"ngrams-{length}")
+        counts.append(counted)
         levels.append(counted.select("key", F.shiftright("key", BITS).alias("context"), "n"))
         shorter = counted.select(F.col("key").bitwiseAND(below(length - 1)).alias("key"))
 
@@ -114,7 +117,9 @@ def train_model(texts: DataFrame) -> tuple[DataFrame, float]:
     for part in parts[1:]:
         model = model.unionByName(part)
     model = model.groupBy("key").agg(*[F.max(c).cast("float").alias(c) for c in ("kept", "total", "spare")])
-    return stored(model, "character-model"), 1 / (c[4] + 1)  # the last level has one row per character
+    model = stored(model, "character-model")
+    discard(*counts)
+    return model, 1 / (c[4] + 1)  # the last level has one row per character
 
 
 def _ngram_keys(context: pa.Array, last: pa.Array) -> pa.Array:
@@ -130,19 +135,24 @@ def model_keys(context: np.ndarray, last: np.ndarray) -> list[tuple[np.ndarray,
     return [(ngram_key(c, last) if i == ORDER - 1 else (c << BITS) | last, c) for i, c in enumerate(ends)]
 
 
-def ngram_bits(context: np.ndarray, last: np.ndarray, found: pa.Table, unseen: float) -> np.ndarray:
-    """Minus log2 of the chance of each n-gram's last character. ``found`` holds the rows of
-    the model that there are for :func:`model_keys`."""
-    keys = found["key"].to_numpy()
-    order = np.argsort(keys)
-    keys = np.append(keys[order], np.iinfo(np.int64).max)
-    kept, total, spare = (np.append(found[c].to_numpy()[order].astype(float), 0) for c in ("kept", "total", "spare"))
-    chance = np.full(len(last), unseen)
-    for own, before in model_keys(context, last):
-        i, j = np.searchsorted(keys, own), np.searchsorted(keys, before)
-        n, known = np.where(keys[i] == own, kept[i], 0), (keys[j] == before) & (total[j] > 0)
-        chance = np.where(known, n / np.maximum(total[j], 1) + spare[j] * chance, chance)
-    return -np.log2(np.maximum(chance, 1e-12))
+class FoundNgrams:
+    """The rows of the model that there are for the :func:`model_keys` of a block of texts."""
+
+    def __init__(self, found: pa.Table, unseen: float):
+        keys = found["key"].to_numpy()
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.kept, self.total, self.spare = (np.append(found[c].to_numpy()[order].astype(float), 0) for c in ("kept", "total", "spare"))
+        self.unseen = unseen
+
+    def bits(self, context: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Minus log2 of the chance of each n-gram's last character."""
+        chance = np.full(len(last), self.unseen)
+        for own, before in model_keys(context, last):
+            i, j = np.searchsorted(self.keys, own), np.searchsorted(self.keys, before)
+            n, known = np.where(self.keys[i] == own, self.kept[i], 0), (self.keys[j] == before) & (self.total[j] > 0)
+            chance = np.where(known, n / np.maximum(self.total[j], 1) + self.spare[j] * chance, chance)
+        return -np.log2(np.maximum(chance, 1e-12))
 
 
 def text_bits(rows: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
@@ -163,16 +173,19 @@ def text_bits(rows: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
                 with pa.ipc.new_stream(sink, pa.schema({"text": pa.string()})) as out:
                     for part in chunks(block, size_limit=PART_BYTES):
                         out.write_batch(pa.RecordBatch.from_arrays([part["text"].cast(pa.string())], ["text"]))
-                row = {"block": uuid.uuid4().int >> 65, "rows": block["row"].to_pylist(), "texts": zstandard.compress(sink.getvalue(), 3), "keys": keys}
+                row = {"block": uuid.uuid4().int >> 65, "rows": block["row"].to_pylist(), "texts": zstandard.compress(sink.getvalue(), 9), "keys": keys}
                 yield pa.RecordBatch.from_pylist([row], schema)
+                del row, sink, block
+                pa.default_memory_pool().release_unused()  # executors hold little more than their heap
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         parts = [pa.table({"row": pa.array([], pa.int64()), "bits": pa.array([], pa.float64()), "chars": pa.array([], pa.int64())})]
+        known = FoundNgrams(found, unseen)
         for row, texts in zip(block["rows"].to_pylist(), block["texts"].to_pylist()):  # a single one
             done = 0
             for part in pa.ipc.open_stream(zstandard.decompress(texts)):
                 context, last, which, ends = distinct_ngrams(part["text"])
-                bits = np.add.reduceat(ngram_bits(context, last, found, unseen)[which], ends[:-1])
+                bits = np.add.reduceat(known.bits(context, last)[which], ends[:-1])
                 parts.append(pa.table({"row": pa.array(row[done : done + len(bits)], pa.int64()), "bits": bits, "chars": np.diff(ends)}))
                 done += len(bits)
         return pa.concat_tables(parts)
@@ -181,8 +194,9 @@ def text_bits(rows: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
     blocks = stored(rows.select("row", "text").mapInArrow(ask, LOOKUPS), "text-blocks")
     asked = blocks.select(F.col("block").alias("of"), F.explode("keys").alias("key"))
     found = asked.join(model, "key")
-    texts = blocks.select("block", "rows", "texts")
-    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(score, "row long, bits double, chars long")
+    parts = min(blocks.count(), MOST_PARTS) or 1  # a block each, however many there are
+    texts = blocks.select("block", "rows", "texts").repartition(parts, "block")
+    return texts.groupBy("block").cogroup(found.repartition(parts, "of").groupBy("of")).applyInArrow(score, "row long, bits double, chars long")
 
 
 def excess(bits: Column, chars: Column, usual: Column) -> Column:
@@ -257,11 +271,11 @@ def judge_quality(
     rejected. Null and empty texts are never rejected; other operators decide on them.
     """
     verdicts = judge_rows(docs, labels, id_col, text_col, lang_col, label_col, keep_share, min_trusted)
-    rows = docs.withColumn("_row", row_key(id_col, text_col, lang_col))
-    return rows.join(verdicts, F.col("_row") == F.col("row")).select(F.struct(*[rows[c] for c in docs.columns]).alias("doc"), "perplexity", "rejected")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), row_key(id_col, text_col, lang_col).alias("row"))
+    return rows.join(verdicts, "row").select("doc", "perplexity", "rejected")
 
 
 def without_junk(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't rejected, all columns kept."""
-    junk = stored(judge_rows(docs, labels).where("rejected").select("row"), "junk")
-    return docs.join(broadcast_if_small(junk, 16), row_key("doc_id", "text", "lang") == F.col("row"), "left_anti")
+    junk = stored(judge_rows(docs, labels).where("rejected").select(F.col("row").alias("_junk_row")), "junk")
+    return docs.join(broadcast_if_small(junk, 16), row_key("doc_id", "text", "lang") == F.col("_junk_row"), "left_anti")
