@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import (
-    analytics, approx, customers, geography, graph, marts, models, order_state, quality, serving, text,
+    analytics, approx, cube, customers, geography, graph, marts, models, order_state, quality, serving, text, timeline,
 )
 from marketlake.plans import landings, refresh, retention
 from marketlake.sources.bronze import BronzeSource
@@ -480,12 +480,29 @@ def run_open_orders_by_day(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return order_state.open_orders_by_day(_landed_orders(spark, bronze_dir))
 
 
+def _order_line_facts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return order_state.order_line_facts(
+        _landed_orders(spark, bronze_dir), s.order_items, s.customers, s.sellers, s.products, s.category_translation)
+
+
 def run_order_line_facts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Build the wide order-line table as a gold table and return its stored rows."""
+    return _store_gold(spark, bronze_dir, "order_line_facts", _order_line_facts(spark, bronze_dir))
+
+
+def run_revenue_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Build the table of delivered revenue with every subtotal and return its stored rows."""
+    return _store_gold(spark, bronze_dir, "revenue_cube", cube.revenue_cube(_order_line_facts(spark, bronze_dir)))
+
+
+def run_order_state_at_review(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return timeline.order_state_at_review(_landed_orders(spark, bronze_dir), silver_from_bronze(spark, bronze_dir).order_reviews)
+
+
+def run_lane_peak_parcels(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
-    facts = order_state.order_line_facts(
-        _landed_orders(spark, bronze_dir), s.order_items, s.customers, s.sellers, s.products, s.category_translation)
-    return _store_gold(spark, bronze_dir, "order_line_facts", facts)
+    return timeline.lane_peak_parcels(_landed_orders(spark, bronze_dir), s.order_items, s.customers, s.sellers)
 
 
 def run_conformed_addresses(spark: SparkSession, bronze_dir: str) -> DataFrame:
