@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import (
-    analytics, approx, cube, customers, geography, graph, marts, models, order_state, quality, serving, text, timeline,
+    analytics, approx, cube, customers, geography, graph, marts, models, nearby, order_state, quality, serving, text, timeline,
 )
 from marketlake.plans import landings, refresh, retention
 from marketlake.sources.bronze import BronzeSource
@@ -505,6 +505,11 @@ def run_lane_peak_parcels(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return timeline.lane_peak_parcels(_landed_orders(spark, bronze_dir), s.order_items, s.customers, s.sellers)
 
 
+def run_nearest_sellers_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return nearby.nearest_sellers_by_category(s.order_items, s.products, s.sellers, s.geolocation)
+
+
 def run_conformed_addresses(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
     return geography.conformed_addresses(s.customers, s.sellers, s.geolocation)
