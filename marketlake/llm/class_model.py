@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import stored
+from marketlake.llm.common import discard, stored
 from marketlake.llm.hashing import mix, word_and_suffix_hashes
 from marketlake.llm.word_memo import chunks
 
@@ -31,12 +31,12 @@ SUFFIX_UNITS = 256
 UNITS = 1 + FREQUENT_WORDS + SUFFIX_UNITS
 CLASSES = 24
 #: All words move at most so often, and only while that raises the likelihood by this share.
-ROUNDS = 3
+ROUNDS = 2
 LEAST_GAIN = 1e-3
 #: The token that ends every text.
 END = mix(np.array([0], np.uint64) + np.uint64(0xE0D))[0]
 #: Bytes of text whose words share one list of distinct words.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 
 BLOCK = "block long, ids array<long>, held_out array<boolean>, ends array<int>, tokens binary, words array<long>, suffixes array<int>, counts array<int>"
 
@@ -245,11 +245,13 @@ def exchange_words(blocks: DataFrame, listed: DataFrame, frequent: np.ndarray, s
     places = listed.where("n > 0").select(F.col("block").alias("of"), "place", "word")
     texts = blocks.select("block", "held_out", "ends", "tokens", "words")
     for _ in range(ROUNDS):
-        found = places.join(stored(move_words(words, joint), "word-classes"), "word").select("of", "place", "class")
+        classes = stored(move_words(words, joint), "word-classes")
+        found = places.join(classes, "word").select("of", "place", "class")
         moved, new = sum_counts(texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(again, NEIGHBOURS))
         gain = log_likelihood(new) - log_likelihood(joint)
         if gain > 0:
-            words, joint = moved, new
+            words, moved, joint = moved, words, new
+        discard(classes, moved)
         if gain <= LEAST_GAIN * abs(log_likelihood(joint)):
             break
     return words.select("word", "class"), joint

@@ -30,6 +30,9 @@ def work_path(df: DataFrame, name: str) -> str:
     return f"{shared_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+#: Whether Spark deletes the shuffle files of a query as soon as it ends. A stored table
+#: doesn't need them, and many steps in a row would fill the disks.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders of the tables that :func:`stored` has written, as long as they are in use.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -37,8 +40,13 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df to the shared folder and read it back: later steps neither repeat
     its work nor depend on executors that ran it, and Spark knows its size."""
-    path = work_path(df, name)
-    df.write.parquet(path)
+    path, conf = work_path(df, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
