@@ -1,16 +1,19 @@
-"""Silver brought up to date from newly landed exports, one landing month at a time.
+"""Silver tables kept up to date from newly landed exports, one landing month at a time.
 
-For each table the lake keeps the source rows by the month in which they first landed,
-and beside them the silver rows made from these. A month is compared with the months
-before it and replaces only its own folders, so it can be repeated after a stop, and
-rows that land again add nothing.
+Files written here hold two columns that readers of a silver table don't see: a digest of
+the source row behind each row and the month in which it first landed. New exports are
+compared with these digests alone, and only rows that are new are added to the table.
+
+A month is first written to a folder within the table's own that readers pass over, then
+its finished files are moved into the table. A run that stops leaves either an unfinished
+folder, which is written again, or finished files, which the next run moves. A full refresh
+replaces that folder together with the table, so the next run here starts from the first month.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,66 +23,103 @@ from marketlake.operators.cleaning import cast_columns, distinct_rows, has_requi
 from marketlake.operators.quality import union_all
 from marketlake.plans.refresh import run_concurrently
 from marketlake.sources.bronze import INGESTED_AT, BronzeSource
+from marketlake.sources.catalog import ensure_database, register_silver
 from marketlake.sources.lake import Lake, write_table
 from marketlake.specs import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, TableSpec
 
 LANDING_SPECS = (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS)
 MONTH = "landing_month"
-
-
-def _month(c: str = INGESTED_AT) -> Column:
-    return F.date_format(c, "yyyy-MM")
-
-
-def _by_month(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema.add(MONTH, "string")).parquet(path)
-
-
-def first_landings(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
-    """Distinct source rows, as text, with the month in which each first landed."""
-    return _by_month(spark, lake.path("landed", spec.name), spec.raw_schema())
-
-
-def silver_by_month(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
-    """The silver table as kept by landing month."""
-    return _by_month(spark, lake.path("silver_by_month", spec.name), spec.schema())
-
-
-def add_landing_month(source: BronzeSource, lake: Lake, spec: TableSpec, month: str) -> None:
-    """Add the rows that first landed in ``month`` to the stored silver table."""
-    spark = source.spark
-    start = datetime.strptime(month, "%Y-%m")
-    end = datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
-    landed = source.read(spec, with_ingested_at=True).where(
-        (F.col(INGESTED_AT) >= wall_clock_literal(start)) & (F.col(INGESTED_AT) < wall_clock_literal(end)))
-    new = distinct_rows(landed, spec)
-    try:
-        before = first_landings(spark, lake, spec).where(F.col(MONTH) < month)
-        new = new.subtract(before.select(*spec.column_names))
-    except AnalysisException as error:  # the first month of all
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    folder = f"{lake.path('landed', spec.name)}/{MONTH}={month}"
-    write_table(new, folder)
-    kept = spark.read.schema(spec.raw_schema()).parquet(folder).where(has_required(spec))
-    write_table(cast_columns(kept, spec), f"{lake.path('silver_by_month', spec.name)}/{MONTH}={month}")
+LANDED_SCHEMA = f"source_row binary, {MONTH} string"
+
+
+def _month_start(month: str) -> datetime:
+    return datetime.strptime(month, "%Y-%m")
+
+
+def source_row_digest(spec: TableSpec) -> Column:
+    """128 bits that tell source rows apart, NULL from empty text included."""
+    return F.unhex(F.md5(F.to_json(F.struct(*spec.column_names), {"ignoreNullFields": "false"})))
+
+
+class LandedTable:
+    """One silver table that grows by landing month."""
+
+    def __init__(self, source: BronzeSource, lake: Lake, spec: TableSpec):
+        self.source, self.spark, self.spec = source, source.spark, spec
+        self.folder = lake.silver(spec.name)
+        self.batches = f"{self.folder}/_landings/batches"
+        self.rejected = f"{self.folder}/_landings/rejected"
+        context = self.spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.folder).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        return sorted(f.getPath().getName() for f in self._files.listStatus(self._path(folder)))
+
+    def landed(self, folder: str) -> DataFrame:
+        """Digest and first landing month of each row stored in a folder."""
+        return self.spark.read.schema(LANDED_SCHEMA).parquet(folder)
+
+    def finished_batches(self) -> list[str]:
+        return [b for b in self._names(self.batches) if self._files.exists(self._path(f"{self.batches}/{b}/_SUCCESS"))]
+
+    def take_in_new(self) -> None:
+        """Add what landed since the last run. The month that was the latest then may have
+        grown, so it is looked through again; earlier months aren't read."""
+        if not self._files.exists(self._path(self.batches)):
+            write_table(self.spark.createDataFrame([], self.spec.schema()), self.folder)
+            self._files.mkdirs(self._path(self.rejected))
+            self._files.mkdirs(self._path(self.batches))
+        rows = self.source.read(self.spec, with_ingested_at=True)
+        done = self.finished_batches()
+        if done:
+            self.publish(done[-1])
+            rows = rows.where(F.col(INGESTED_AT) >= wall_clock_literal(_month_start(done[-1][:7])))
+        months = rows.select(F.date_format(INGESTED_AT, "yyyy-MM").alias(MONTH)).distinct().orderBy(MONTH)
+        for row in months.collect():  # one row a month
+            batch = f"{row[MONTH]}-{sum(b.startswith(row[MONTH]) for b in done):06d}"
+            self.write_batch(row[MONTH], batch)
+            self.publish(batch)
+
+    def write_batch(self, month: str, batch: str) -> None:
+        """Write the rows that first landed in a month, those without a required column apart."""
+        start = _month_start(month)
+        end = datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
+        landed = self.source.read(self.spec, with_ingested_at=True).where(
+            (F.col(INGESTED_AT) >= wall_clock_literal(start)) & (F.col(INGESTED_AT) < wall_clock_literal(end)))
+        known = self.landed(self.folder).unionByName(self.landed(self.rejected)).select("source_row")
+        new = distinct_rows(landed, self.spec).withColumn("source_row", source_row_digest(self.spec)).join(
+            known, "source_row", "left_anti")
+        cast_columns(new, self.spec).select(
+            *self.spec.column_names, "source_row", F.lit(month).alias(MONTH), has_required(self.spec).alias("kept"),
+        ).write.mode("overwrite").partitionBy("kept").parquet(f"{self.batches}/{batch}")
+
+    def publish(self, batch: str) -> None:
+        """Move a finished batch's files to where they belong; those moved before are gone from it."""
+        for part in self._names(f"{self.batches}/{batch}"):
+            if part.startswith("kept="):
+                target = self.folder if part == "kept=true" else self.rejected
+                for name in self._names(f"{self.batches}/{batch}/{part}"):
+                    moved = self._files.rename(self._path(f"{self.batches}/{batch}/{part}/{name}"), self._path(f"{target}/{name}"))
+                    if not moved:
+                        raise OSError(f"could not move {name} of {batch} to {target}")
+
+    def report(self) -> DataFrame:
+        """Rows that landed each month, and how many of them were new, rejected or repeated."""
+        month = F.date_format(INGESTED_AT, "yyyy-MM").alias(MONTH)
+        rows = self.source.read(self.spec, with_ingested_at=True).groupBy(month).agg(count_rows().alias("input_rows"))
+        new = self.landed(self.folder).groupBy(MONTH).agg(count_rows().alias("new_rows"))
+        rejected = self.landed(self.rejected).groupBy(MONTH).agg(count_rows().alias("rejected_rows"))
+        return rows.join(new, MONTH, "left").join(rejected, MONTH, "left").na.fill(0).select(
+            F.lit(self.spec.name).alias("table_name"), MONTH, "input_rows", "new_rows", "rejected_rows",
+            (F.col("input_rows") - F.col("new_rows") - F.col("rejected_rows")).alias("repeated_rows"))
 
 
 def refresh_by_landing_month(source: BronzeSource, lake: Lake) -> DataFrame:
-    """Take in every landing month, earliest first, and report what each one added."""
-    def take_in(spec: TableSpec) -> None:
-        rows = source.read(spec, with_ingested_at=True)
-        for row in rows.select(_month().alias(MONTH)).distinct().orderBy(MONTH).collect():  # one row a month
-            add_landing_month(source, lake, spec, row[MONTH])
-
-    run_concurrently([lambda spec=spec: take_in(spec) for spec in LANDING_SPECS])
-    reports = []
+    """Add newly landed rows to the stored silver tables and report what each month added."""
+    tables = [LandedTable(source, lake, spec) for spec in LANDING_SPECS]
+    run_concurrently([table.take_in_new for table in tables])
+    ensure_database(source.spark, lake)
     for spec in LANDING_SPECS:
-        landed = source.read(spec, with_ingested_at=True).groupBy(_month().alias(MONTH)).agg(
-            count_rows().alias("input_rows"))
-        new = first_landings(source.spark, lake, spec).groupBy(MONTH).agg(
-            F.count_if(has_required(spec)).alias("new_rows"), F.count_if(~has_required(spec)).alias("rejected_rows"))
-        reports.append(landed.join(new, MONTH, "left").na.fill(0).select(
-            F.lit(spec.name).alias("table_name"), MONTH, "input_rows", "new_rows", "rejected_rows",
-            (F.col("input_rows") - F.col("new_rows") - F.col("rejected_rows")).alias("repeated_rows")))
-    return union_all(reports)
+        register_silver(source.spark, lake, spec)
+    return union_all([table.report() for table in tables])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -9,8 +10,11 @@ import pytest
 from marketlake import jobs
 from marketlake.operators import analytics, analytics_sql, geography, order_state_sql
 from marketlake.operators.cleaning_sql import silver_sql
-from marketlake.plans import landings, plans_sql
+from marketlake.plans import landings, plans_sql, refresh
 from marketlake.sources.bronze import BronzeSource
+from marketlake.sources.lake import Lake
+from marketlake.sources.silver import SilverTables
+from marketlake.specs import ORDERS
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql, spark_rows
 
@@ -31,13 +35,33 @@ def test_matches_reference_sql(spark, job, query, folder):
     assert_matches_sql(job(spark, path), query, path)
 
 
-def test_landing_months_add_up_to_silver_and_repeat_harmlessly(spark):
+def test_landing_months_add_up_to_silver(spark):
     path = os.path.join(data_root(), "odd")
-    assert_matches_sql(jobs.run_incremental_silver_refresh(spark, path), plans_sql.INCREMENTAL_SILVER_REFRESH_SQL, path)
-    source, lake = BronzeSource(spark, path), jobs._lake(spark, path)
-    spec = landings.LANDING_SPECS[0]
-    landings.add_landing_month(source, lake, spec, "2017-11")
-    assert_matches_sql(landings.silver_by_month(spark, lake, spec).select(*spec.column_names), silver_sql(spec), path)
+    refresh.write_silver(BronzeSource(spark, path), jobs._lake(spark, path))
+    for _ in range(2):  # the first run replaces a full refresh, the second finds nothing new
+        assert_matches_sql(jobs.run_incremental_silver_refresh(spark, path), plans_sql.INCREMENTAL_SILVER_REFRESH_SQL, path)
+    silver = SilverTables.from_lake(spark, jobs._lake(spark, path))
+    for spec in landings.LANDING_SPECS:
+        assert_matches_sql(silver.table(spec.name), silver_sql(spec), path)
+        assert_matches_sql(spark.table(jobs._lake(spark, path).qualified(spec.name)), silver_sql(spec), path)
+
+
+def test_new_months_are_added_to_silver_even_after_a_stop(spark, scratch):
+    """Files stored before stay as they are; a batch written but not yet moved is moved once."""
+    path = os.path.join(data_root(), "odd")
+    spec, lake = ORDERS, Lake(f"{scratch}/lake", "unused")
+    everything = spark.read.parquet(f"{path}/bronze_orders.parquet")
+    everything.where("ingested_at < '2017-11-15'").write.parquet(f"{scratch}/early/bronze_orders.parquet")
+    landings.LandedTable(BronzeSource(spark, f"{scratch}/early"), lake, spec).take_in_new()
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{lake.silver(spec.name)}/*.parquet")}
+    before = files()
+
+    table = landings.LandedTable(BronzeSource(spark, path), lake, spec)
+    table.write_batch("2017-11", "2017-11-000001")
+    assert files() == before
+    table.take_in_new()
+    assert before.items() < files().items()
+    assert_matches_sql(SilverTables.from_lake(spark, lake).orders, silver_sql(spec), path)
 
 
 def test_addresses_agree_whatever_their_spelling(spark):
