@@ -15,7 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import (
-    analytics, approx, cube, customers, geography, graph, marts, models, nearby, order_state, quality, serving, text, timeline,
+    analytics, approx, buyers, cube, customers, geography, graph, marts, models, nearby, order_state, payouts, quality, serving, text,
+    timeline,
 )
 from marketlake.plans import landings, refresh, retention
 from marketlake.sources.bronze import BronzeSource
@@ -510,6 +511,21 @@ def run_nearest_sellers_by_category(spark: SparkSession, bronze_dir: str) -> Dat
     return nearby.nearest_sellers_by_category(s.order_items, s.products, s.sellers, s.geolocation)
 
 
+def run_next_category_bought(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return buyers.next_category_bought(s.orders, s.customers, s.order_items, s.products)
+
+
+def run_active_buyers_by_day(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return buyers.active_buyers_by_day(s.orders, s.customers)
+
+
+def run_seller_payouts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    s = silver_from_bronze(spark, bronze_dir)
+    return payouts.seller_payouts(_landed_orders(spark, bronze_dir), s.order_items, s.order_payments)
+
+
 def run_conformed_addresses(spark: SparkSession, bronze_dir: str) -> DataFrame:
     s = silver_from_bronze(spark, bronze_dir)
     return geography.conformed_addresses(s.customers, s.sellers, s.geolocation)
