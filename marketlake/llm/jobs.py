@@ -88,8 +88,7 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids and the text decoded from them."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    encode, decode = pieces.piece_codec(docs, tokenizer_path("piece_bpe_32k.model"))
-    return docs.select("doc_id", encode("text").alias("piece_ids")).withColumn("decoded", decode("piece_ids"))
+    return pieces.round_trip(docs, tokenizer_path("piece_bpe_32k.model")).drop("text")
 
 
 def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -321,18 +322,26 @@ def worker_memo(content: bytes) -> tuple[PieceModel, WordMemo]:
     return model, WordMemo(model.encode_words, size=200_000)
 
 
+def encode_parts(model: PieceModel, memo: WordMemo, texts: pa.Array) -> Iterator[pa.Array]:
+    """Lists of ids of all texts, a few megabytes of text at a time."""
+    for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"])):
+        ids, ends = encode_texts(model, memo, part["text"])
+        yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+def shared_model(docs: DataFrame, model_file: str) -> Broadcast[bytes]:
+    """A model file, read once on the driver, for all Python workers."""
+    with open(model_file, "rb") as source:
+        return docs.sparkSession.sparkContext.broadcast(pickle.dumps(load_model(source.read())))
+
+
 def piece_codec(docs: DataFrame, model_file: str):
     """Column functions ``encode`` (text to array<int>) and ``decode`` (array<int> to
-    text) for a SentencePiece model, read once on the driver."""
-    with open(model_file, "rb") as source:
-        shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(load_model(source.read())))
+    text) for a SentencePiece model."""
+    shared = shared_model(docs, model_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        model, memo = worker_memo(shared.value)
-        parts = []
-        for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"])):
-            ids, ends = encode_texts(model, memo, part["text"])
-            parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32))))
+        parts = list(encode_parts(*worker_memo(shared.value), texts))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -345,6 +354,25 @@ def piece_codec(docs: DataFrame, model_file: str):
     return F.arrow_udf(encode, "array<int>").asNondeterministic(), F.arrow_udf(decode, "string")
 
 
+def round_trip(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+    """All columns of ``docs`` with ``piece_ids``, the ids of each text, and ``decoded``, the
+    text that they give back. Both come from one pass through a single Python worker per
+    task, which takes half the memory of encoding and decoding in turn."""
+    shared = shared_model(docs, model_file)
+    fields = pa.struct([("piece_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    def both(texts: pa.Array) -> pa.Array:
+        model, memo = worker_memo(shared.value)
+        parts = [pa.StructArray.from_arrays([ids, model.decode(ids)], fields=list(fields))
+                 for ids in encode_parts(model, memo, texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], fields)
+
+    both.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    coded = F.arrow_udf(both, "struct<piece_ids: array<int>, decoded: string>").asNondeterministic()
+    return docs.withColumn("_coded", coded(F.col(text_col))).withColumns(
+        {"piece_ids": F.col("_coded.piece_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """All columns of ``docs`` with the ids of each text's pieces added as ``ids_col``,
     in place of a column of that name. Null and empty texts have no ids."""

@@ -67,6 +67,12 @@ def test_pieces_in_spark(spark):
     assert all(r.back == (r.text or "") for r in rows)
     plan = docs.select(encode("text").alias("ids")).select("ids", decode("ids"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("encode(") == 1  # not again for the second use
+
+    both = pieces.round_trip(docs, path("piece_bpe_32k.model"))
+    assert [(r.piece_ids, r.decoded) for r in both.orderBy("doc_id").collect()] == [
+        (r.ids, r.back) for r in docs.select("doc_id", encode("text").alias("ids")).withColumn("back", decode("ids")).orderBy("doc_id").collect()]
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert pieces.round_trip(docs.where("false"), path("piece_bpe_32k.model")).count() == 0
     assert pieces.encode_pieces(docs.where("false"), path("piece_bpe_32k.model")).count() == 0
 
 
