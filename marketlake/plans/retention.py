@@ -12,7 +12,7 @@ from marketlake.functions.timeparse import try_parse_wall_clock, wall_clock_lite
 from marketlake.operators.quality import union_all
 from marketlake.plans.refresh import build_gold_tables, export_dashboard_datasets, run_concurrently
 from marketlake.sources.catalog import register_silver
-from marketlake.sources.lake import Lake, stored, write_table
+from marketlake.sources.lake import Lake, discard, stored, write_table
 from marketlake.sources.silver import SilverTables
 from marketlake.specs import SPECS
 
@@ -32,7 +32,8 @@ def erase_inactive_persons(spark: SparkSession, lake: Lake, cutoff: datetime) ->
     """Take inactive persons out of the stored silver tables, with their orders, lines,
     payments and reviews, and rebuild gold tables and dashboard datasets from the rest.
 
-    What stays is stored aside before any table is replaced. Reports erased and kept rows."""
+    What stays is stored aside before any table is replaced. These copies and the lists of
+    erased ids are deleted at the end. Reports erased and kept rows."""
     silver = SilverTables.from_lake(spark, lake)
     persons = stored(inactive_persons(silver.orders, silver.customers, cutoff), "inactive-persons")
     customer_ids = stored(silver.customers.join(persons, "customer_unique_id", "left_semi")
@@ -60,5 +61,7 @@ def erase_inactive_persons(spark: SparkSession, lake: Lake, cutoff: datetime) ->
         df.agg(count_rows().alias("kept_rows")).select(F.lit(name).alias("table_name"), "kept_rows")
         for name, df in kept.items()
     ])
-    return before.join(after, "table_name").select(
-        "table_name", (F.col("rows") - F.col("kept_rows")).alias("erased_rows"), "kept_rows")
+    report = stored(before.join(after, "table_name").select(
+        "table_name", (F.col("rows") - F.col("kept_rows")).alias("erased_rows"), "kept_rows"), "erasure-report")
+    discard(persons, customer_ids, order_ids, before, *kept.values())
+    return report

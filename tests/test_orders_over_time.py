@@ -10,9 +10,9 @@ import pytest
 from marketlake import jobs
 from marketlake.operators import analytics, analytics_sql, geography, order_state_sql
 from marketlake.operators.cleaning_sql import silver_sql
-from marketlake.plans import landings, plans_sql, refresh
+from marketlake.plans import landings, plans_sql, refresh, retention
 from marketlake.sources.bronze import BronzeSource
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, shared_dir
 from marketlake.sources.silver import SilverTables
 from marketlake.specs import ORDERS
 from tests.conftest import data_root
@@ -64,6 +64,19 @@ def test_new_months_are_added_to_silver_even_after_a_stop(spark, scratch):
     assert_matches_sql(SilverTables.from_lake(spark, lake).orders, silver_sql(spec), path)
 
 
+def test_no_file_names_an_erased_person(spark, scratch):
+    path, lake = os.path.join(data_root(), "odd"), Lake(f"{scratch}/lake", f"erasure_{os.path.basename(scratch).replace('-', '_')}")
+    refresh.write_silver(BronzeSource(spark, path), lake)
+    silver = SilverTables.from_lake(spark, lake)
+    gone = [r[0] for r in retention.inactive_persons(silver.orders, silver.customers, jobs.ACTIVE_SINCE).collect()]
+    shared = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    retention.erase_inactive_persons(spark, lake, jobs.ACTIVE_SINCE)
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(shared)) - before] == ["erasure-report"]
+    left = {r[0] for r in spark.read.parquet(lake.silver("customers")).select("customer_unique_id").collect()}
+    assert gone and not left & set(gone)
+
+
 def test_addresses_agree_whatever_their_spelling(spark):
     # Made-up addresses.
     customers = spark.createDataFrame(
