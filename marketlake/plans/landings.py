@@ -65,7 +65,8 @@ class LandedTable:
 
     def take_in_new(self) -> None:
         """Add what landed since the last run. The month that was the latest then may have
-        grown, so it is looked through again; earlier months aren't read."""
+        grown, so it is looked through again; earlier months aren't read. The first run
+        empties a table that a full refresh left and fills it anew."""
         if not self._files.exists(self._path(self.batches)):
             write_table(self.spark.createDataFrame([], self.spec.schema()), self.folder)
             self._files.mkdirs(self._path(self.rejected))
