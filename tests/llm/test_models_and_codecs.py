@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer
@@ -207,6 +208,49 @@ def test_rare_words_find_their_class(spark):
     assert sum(r.score for r in held_out) > 0.82 * sum(r.base_score for r in held_out)
 
 
+def test_neighbours_of_rare_words_take_little_room():
+    """Each of these made-up words occurs once, so it has one neighbour on each side."""
+    n = 5000
+    row = {
+        "block": 1, "words": np.random.default_rng(3).integers(-(2**63), 2**63 - 1, n), "tokens": zstandard.compress(np.arange(n, dtype=np.uint32).tobytes()),
+        "held_out": np.array([False]), "ends": np.array([n], np.int32),
+    }
+    for parts in (1, 7):
+        counted = class_model.neighbour_counts(row, np.arange(n) % class_model.CLASSES, parts)
+        assert counted.num_rows == parts and counted.nbytes < 24 * n
+        assert np.array_equal(class_model.joined(counted["words"], np.int64), np.sort(row["words"]))
+
+
+def test_parts_of_the_vocabulary_do_not_change_scores(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(80))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    scores = lambda: {r.id: (r.n_known, r.score) for r in class_model.score_texts(docs, F.col("doc_id") % 10 == 0).collect()}
+    whole = scores()
+    monkeypatch.setattr(class_model, "PART_WORDS", 500)
+    parted = scores()
+    assert whole.keys() == parted.keys()
+    assert all(n == parted[i][0] and math.isclose(score, parted[i][1], rel_tol=1e-9) for i, (n, score) in whole.items())
+
+
+def test_best_classes_equal_trying_each():
+    """Moving a word by hand to each class and measuring the likelihood gives the same choice."""
+    rng = np.random.default_rng(8)
+    own, size = rng.integers(1, class_model.CLASSES, 40), class_model.CLASSES
+    counts = rng.poisson(0.2, (40, 2 * size)).astype(float)
+    joint = rng.poisson(50, (size, size)).astype(float) + 40
+    best = class_model.best_classes(counts, own, joint)
+    f = lambda x: x * np.log(x)
+    for word in range(40):
+        gains = np.zeros(size)
+        for side, table in ((counts[word, :size], joint.T), (counts[word, size:], joint)):
+            rest = table.copy()
+            rest[own[word]] -= side
+            for c in range(size):
+                gains[c] += (f(rest[c] + side) - f(rest[c])).sum() - f((rest[c] + side).sum()) + f(rest[c].sum())
+        assert gains[1:].max() - gains[best[word]] < 1e-6
+
+
 def test_transitions_sum_to_one():
     rng = np.random.default_rng(1)
     counts = rng.poisson(3, (class_model.UNITS, class_model.UNITS)).astype(float)
