@@ -2,7 +2,8 @@
 
 Files written here hold two columns that readers of a silver table don't see: a digest of
 the source row behind each row and the month in which it first landed. New exports are
-compared with these digests alone, and only rows that are new are added to the table.
+compared with these digests alone, once in a run however many months have landed, and only
+rows that are new are added to the table, the earliest month first.
 
 A month is first written to a folder within the table's own that readers pass over, then
 its finished files are moved into the table. A run that stops leaves either an unfinished
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.common import count_rows
 from marketlake.functions.timeparse import wall_clock_literal
-from marketlake.operators.cleaning import cast_columns, distinct_rows, has_required
+from marketlake.operators.cleaning import cast_columns, has_required
 from marketlake.operators.quality import union_all
 from marketlake.plans.refresh import run_concurrently
 from marketlake.sources.bronze import INGESTED_AT, BronzeSource
 from marketlake.sources.catalog import ensure_database, register_silver
-from marketlake.sources.lake import Lake, write_table
+from marketlake.sources.lake import Lake, discard, stored, write_table
 from marketlake.specs import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, TableSpec
 
 LANDING_SPECS = (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS)
@@ -76,23 +77,34 @@ class LandedTable:
         if done:
             self.publish(done[-1])
             rows = rows.where(F.col(INGESTED_AT) >= wall_clock_literal(_month_start(done[-1][:7])))
-        months = rows.select(F.date_format(INGESTED_AT, "yyyy-MM").alias(MONTH)).distinct().orderBy(MONTH)
-        for row in months.collect():  # one row a month
+        months = rows.select(F.date_format(INGESTED_AT, "yyyy-MM").alias(MONTH)).distinct().orderBy(MONTH).collect()  # one row a month
+        if not months:
+            return
+        new = stored(self.new_rows(months[0][MONTH], months[-1][MONTH]).hint("rebalance", MONTH), "new-rows", MONTH)
+        for row in months:
             batch = f"{row[MONTH]}-{sum(b.startswith(row[MONTH]) for b in done):06d}"
-            self.write_batch(row[MONTH], batch)
+            self.write_batch(row[MONTH], batch, new)
             self.publish(batch)
+        discard(new)
 
-    def write_batch(self, month: str, batch: str) -> None:
-        """Write the rows that first landed in a month, those without a required column apart."""
-        start = _month_start(month)
-        end = datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
+    def new_rows(self, first: str, last: str) -> DataFrame:
+        """Source rows that landed from one month to another and aren't stored yet, each with
+        its digest and the month in which it first landed."""
+        start, end = _month_start(first), _month_start(last)
+        end = datetime(end.year + end.month // 12, end.month % 12 + 1, 1)
         landed = self.source.read(self.spec, with_ingested_at=True).where(
             (F.col(INGESTED_AT) >= wall_clock_literal(start)) & (F.col(INGESTED_AT) < wall_clock_literal(end)))
+        rows = landed.groupBy(*self.spec.column_names).agg(F.min(INGESTED_AT).alias(INGESTED_AT))
         known = self.landed(self.folder).unionByName(self.landed(self.rejected)).select("source_row")
-        new = distinct_rows(landed, self.spec).withColumn("source_row", source_row_digest(self.spec)).join(
-            known, "source_row", "left_anti")
-        cast_columns(new, self.spec).select(
-            *self.spec.column_names, "source_row", F.lit(month).alias(MONTH), has_required(self.spec).alias("kept"),
+        return rows.withColumn("source_row", source_row_digest(self.spec)).join(known, "source_row", "left_anti").select(
+            *self.spec.column_names, "source_row", F.date_format(INGESTED_AT, "yyyy-MM").alias(MONTH))
+
+    def write_batch(self, month: str, batch: str, new: DataFrame | None = None) -> None:
+        """Write the rows that first landed in a month, those without a required column apart.
+        They are taken from ``new`` rows, if these are at hand."""
+        rows = self.new_rows(month, month) if new is None else new.where(F.col(MONTH) == month)
+        cast_columns(rows, self.spec).select(
+            *self.spec.column_names, "source_row", MONTH, has_required(self.spec).alias("kept"),
         ).write.mode("overwrite").partitionBy("kept").parquet(f"{self.batches}/{batch}")
 
     def publish(self, batch: str) -> None:

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import jobs
 from marketlake.operators import analytics, analytics_sql, geography, order_state_sql
@@ -64,6 +65,22 @@ def test_new_months_are_added_to_silver_even_after_a_stop(spark, scratch):
     assert_matches_sql(SilverTables.from_lake(spark, lake).orders, silver_sql(spec), path)
 
 
+def test_stored_rows_are_compared_once_in_a_run(spark, scratch, monkeypatch):
+    """However many months have landed, digests of stored rows are read a single time."""
+    # Made-up orders: each lands in one of five months and again in the next.
+    columns = [F.concat(F.lit(f"{c}-"), F.col("id").cast("string")).alias(c) for c in ORDERS.column_names]
+    landing = F.explode(F.array(*[F.make_timestamp_ntz(F.lit(2018), F.col("id") % 5 + n, F.lit(3), F.lit(0), F.lit(0), F.lit(0)) for n in (1, 2)]))
+    spark.range(200).select(*columns, landing.alias("ingested_at")).write.parquet(f"{scratch}/in/bronze_orders.parquet")
+    lake, read = Lake(f"{scratch}/lake", "unused"), []
+    landed = landings.LandedTable.landed
+    monkeypatch.setattr(landings.LandedTable, "landed", lambda self, folder: read.append(folder) or landed(self, folder))
+    table = landings.LandedTable(BronzeSource(spark, f"{scratch}/in"), lake, ORDERS)
+    table.take_in_new()
+    assert len(table.finished_batches()) == 6 and sorted(read) == sorted([table.folder, table.rejected])
+    got = {r.landing_month: (r.input_rows, r.new_rows, r.repeated_rows) for r in table.report().collect()}
+    assert got == {f"2018-0{m}": (40 * (m < 6) + 40 * (m > 1), 40 * (m < 6), 40 * (m > 1)) for m in range(1, 7)}
+
+
 def test_no_file_names_an_erased_person(spark, scratch):
     path, lake = os.path.join(data_root(), "odd"), Lake(f"{scratch}/lake", f"erasure_{os.path.basename(scratch).replace('-', '_')}")
     refresh.write_silver(BronzeSource(spark, path), lake)
