@@ -145,12 +145,20 @@ REVIEW_FEATURES = ["delay_days", "late", "delivery_days", "estimated_days", "lin
                    "price", "freight"]
 
 
+# Training rows that one task goes through in each pass.
+TASK_ROWS = 1_000_000
+
+
 def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the training rows persisted, so iterative learners do not
-    recompute the feature joins (or text normalisation) on every pass."""
+    recompute the feature joins (or text normalisation) on every pass.
+
+    Every task of each pass reports to the driver. Learners make hundreds of passes, so
+    the stored rows are read by few tasks: one a core, or more if these would get large."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline.fit(train)
+        tasks = max(train.sparkSession.sparkContext.defaultParallelism, train.count() // TASK_ROWS)
+        return pipeline.fit(train.coalesce(tasks))
     finally:
         train.unpersist()
 

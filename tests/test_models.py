@@ -52,3 +52,12 @@ def test_delivery_days_model_beats_mean(spark, sf001):
     mae = test.join(one, "order_id").agg(F.avg(F.abs(F.col("delivery_days") - F.col("p")))).first()[0]
     assert predicted.count() == test.count()
     assert mae <= 0.9 * baseline
+
+
+def test_learners_pass_over_few_partitions(spark):
+    class Counter:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    partitions, rows = models._fit(Counter(), spark.range(0, 5000, 1, 90).toDF("id"))
+    assert partitions <= spark.sparkContext.defaultParallelism < 90 and rows == 5000
