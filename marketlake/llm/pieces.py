@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from marketlake.llm.common import release_memory
 from marketlake.llm.word_memo import WordMemo, chunks
 
 SPACE = "▁"
@@ -33,6 +34,8 @@ NEVER = np.int64(1 << 40)
 SIEVE = np.uint64(1 << 20)
 #: Longer words are first cut where no piece of the model can lie across.
 LONG_WORD = 24
+#: Bytes of text encoded at once, to bound the memory for them.
+PART_BYTES = 2 << 20
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
 
 
@@ -324,7 +327,7 @@ def worker_memo(content: bytes) -> tuple[PieceModel, WordMemo]:
 
 def encode_parts(model: PieceModel, memo: WordMemo, texts: pa.Array) -> Iterator[pa.Array]:
     """Lists of ids of all texts, a few megabytes of text at a time."""
-    for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"])):
+    for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), size_limit=PART_BYTES):
         ids, ends = encode_texts(model, memo, part["text"])
         yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
@@ -375,6 +378,21 @@ def round_trip(docs: DataFrame, model_file: str, text_col: str = "text") -> Data
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """All columns of ``docs`` with the ids of each text's pieces added as ``ids_col``,
-    in place of a column of that name. Null and empty texts have no ids."""
-    encode, _ = piece_codec(docs, model_file)
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    in place of a column of that name. Null and empty texts have no ids.
+
+    Ids go back to Spark after every few megabytes of text, so that those of a whole batch
+    are never in memory."""
+    shared = shared_model(docs, model_file)
+    schema = docs.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
+    text = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for ids in encode_parts(*worker_memo(shared.value), batch.column(text)):
+                columns = dict(zip(batch.schema.names, batch.slice(done, len(ids)).columns)) | {ids_col: ids}
+                yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema.names)
+                done += len(ids)
+        release_memory()
+
+    return docs.mapInArrow(run, schema)

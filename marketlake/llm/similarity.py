@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import broadcast_if_small, row_hash, stored, without_rows
+from marketlake.llm.common import TEXT_BATCH, broadcast_if_small, row_hash, stored, without_rows
 from marketlake.llm.components import components
 from marketlake.llm.hashing import mix, word_hashes
 from marketlake.llm.word_memo import chunks
@@ -96,7 +96,7 @@ def describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
             [pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["range", "counts"]
         )
 
-    both = stored(docs.mapInArrow(run, columns), "shingle-sets")
+    both = stored(docs.mapInArrow(run, columns), "shingle-sets", TEXT_BATCH)
     counts = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW), np.int64)
     ranges = both.where("range is not null").select("range", "counts").repartition(COUNTERS // COUNTERS_PER_ROW, "range")
     for row in ranges.mapInArrow(add, "range int, counts binary").collect():  # COUNTERS numbers in all
@@ -207,7 +207,7 @@ def near_duplicates(
         described.where("node is not null").groupBy("node").agg(F.min(name).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")),
         "nodes",
     )
-    members = stored(regions(docs.select("text"), counts, shingle_words, percent), "regions")
+    members = stored(regions(docs.select("text"), counts, shingle_words, percent), "regions", TEXT_BATCH)
     pivots = stored(
         members.groupBy("shingle")
         .agg(F.min(F.struct("place", "node", "n")).alias("pivot"), (F.min("node") < F.max("node")).alias("shared"))

@@ -183,6 +183,34 @@ def test_quality_tells_many_characters_apart(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(660)) - rejected
 
 
+def test_blocks_of_text_are_packed_in_small_rows(monkeypatch):
+    """One block takes in several batches, and no row holds much of its text."""
+    monkeypatch.setattr(quality, "ROW_BYTES", 1000)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=500)) for _ in range(40)] + [None, "", "é"]
+    batches = [pa.record_batch({"row": pa.array(range(i, min(i + 10, 43))), "text": pa.array(texts[i : i + 10], pa.string())}) for i in range(0, 43, 10)]
+    rows = pa.Table.from_batches(quality.text_blocks(iter(batches)))
+    assert len(rows["block"].unique()) == 1 and len(rows) > 5
+    assert max(map(len, rows["texts"].to_pylist())) <= 1000
+    assert rows["keys"].null_count == rows["rows"].null_count == len(rows) - 1
+    ids, parts = quality.packed_texts(rows.take(list(range(len(rows)))[::-1]))
+    assert ids.to_pylist() == list(range(43)) and [t for part in parts for t in part["text"].to_pylist()] == texts
+
+    monkeypatch.setattr(quality, "BLOCK_KEYS", 100)  # many different n-grams end a block
+    rows = pa.Table.from_batches(quality.text_blocks(iter(batches)))
+    assert len(rows["block"].unique()) == len(batches)
+    assert list(quality.text_blocks(iter([]))) == []
+
+
+def test_piece_ids_replace_a_column_in_its_place(spark):
+    """Long enough for several parts of a batch."""
+    docs = spark.createDataFrame([(i, None, f"{i} " + "some words " * 40_000 if i else None) for i in range(12)], "doc_id long, piece_ids string, text string")
+    coded = pieces.encode_pieces(docs.coalesce(1), path("piece_bpe_32k.model"))
+    assert coded.columns == docs.columns
+    library = sentencepiece.SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
+    assert all(r.piece_ids == library.encode(r.text or "") for r in coded.collect())
+
+
 def test_class_model_beats_word_frequencies(spark):
     """Two invented languages: words follow words of their own language."""
     rng = random.Random(4)
